@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import high_rpm_moving
 from fleetlens.operators.sequences import DEFAULT_BUCKET_MS, with_previous, with_runs
 
+from fleetlens.sql_common import READINGS_CTE
+
 SEQUENCE_KEYS = ["veh_id", "trip_id"]
 
 
@@ -98,3 +100,57 @@ def sampling_gaps(df: DataFrame, gap_ms: int = 5000, bucket_ms: int = DEFAULT_BU
         F.col("timestamp_ms").alias("gap_end_ms"),
         gap.alias("gap_ms"),
     )
+
+
+# Reference SQL (DuckDB) for gaps between consecutive samples.
+SAMPLING_GAPS_SQL = f"""
+WITH {READINGS_CTE}, s AS (
+  SELECT veh_id, trip_id, timestamp_ms,
+         lag(timestamp_ms) OVER (PARTITION BY veh_id, trip_id ORDER BY timestamp_ms) AS p
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND timestamp_ms IS NOT NULL)
+SELECT veh_id, trip_id, p AS gap_start_ms, timestamp_ms AS gap_end_ms, timestamp_ms - p AS gap_ms
+FROM s WHERE timestamp_ms - p > 5000
+"""
+
+# Reference SQL (DuckDB) for harsh braking at 3 m/s².
+HARSH_BRAKING_EVENTS_SQL = f"""
+WITH {READINGS_CTE}, s AS (
+  SELECT veh_id, trip_id, timestamp_ms, speed_kmh,
+         lag(timestamp_ms) OVER w AS pt, lag(speed_kmh) OVER w AS ps
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND timestamp_ms IS NOT NULL
+  WINDOW w AS (PARTITION BY veh_id, trip_id ORDER BY timestamp_ms ASC, speed_kmh ASC NULLS FIRST))
+SELECT veh_id, trip_id, timestamp_ms, ps AS speed_before, speed_kmh AS speed_after,
+       (ps - speed_kmh) / 3.6 / ((timestamp_ms - pt) / 1000.0) AS decel_mps2
+FROM s WHERE ps IS NOT NULL AND speed_kmh IS NOT NULL AND timestamp_ms > pt
+  AND (ps - speed_kmh) / 3.6 / ((timestamp_ms - pt) / 1000.0) >= 3.0
+"""
+
+# Reference SQL (DuckDB) for stops: gaps-and-islands over stationary rows.
+STOP_EVENTS_SQL = f"""
+WITH {READINGS_CTE}, s AS (
+  SELECT veh_id, trip_id, timestamp_ms, speed_kmh, latitude, longitude,
+         row_number() OVER w AS rn,
+         CASE WHEN speed_kmh = 0 THEN 1 ELSE 0 END AS f
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND timestamp_ms IS NOT NULL
+  WINDOW w AS (PARTITION BY veh_id, trip_id ORDER BY timestamp_ms ASC, speed_kmh ASC NULLS FIRST,
+               latitude ASC NULLS FIRST, longitude ASC NULLS FIRST)),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY veh_id, trip_id, f ORDER BY rn) AS grp FROM s WHERE f = 1)
+SELECT veh_id, trip_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) AS end_ms,
+       max(timestamp_ms) - min(timestamp_ms) AS duration_ms, count(*) AS samples,
+       (list(latitude ORDER BY rn))[1] AS latitude, (list(longitude ORDER BY rn))[1] AS longitude
+FROM g GROUP BY veh_id, trip_id, grp
+"""
+
+# Reference SQL (DuckDB) for sustained high-RPM runs (3500 RPM, at least 3 samples).
+SUSTAINED_HIGH_RPM_RUNS_SQL = f"""
+WITH {READINGS_CTE}, s AS (
+  SELECT veh_id, trip_id, timestamp_ms, engine_rpm,
+         row_number() OVER (PARTITION BY veh_id, trip_id ORDER BY timestamp_ms ASC,
+           engine_rpm ASC NULLS FIRST, speed_kmh ASC NULLS FIRST) AS rn,
+         CASE WHEN engine_rpm > 3500 AND speed_kmh > 0 THEN 1 ELSE 0 END AS f
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND timestamp_ms IS NOT NULL),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY veh_id, trip_id, f ORDER BY rn) AS grp FROM s WHERE f = 1)
+SELECT veh_id, trip_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) AS end_ms, count(*) AS samples,
+       max(engine_rpm) AS max_rpm
+FROM g GROUP BY veh_id, trip_id, grp HAVING count(*) >= 3
+"""

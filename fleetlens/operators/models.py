@@ -58,15 +58,17 @@ def fuel_rate_calibration(df: DataFrame, min_samples: int = 100) -> DataFrame:
 
 # --- Energy consumption model --------------------------------------------------------------
 
-ENERGY_FEATURES = {
-    "speed": F.col("speed_kmh"),
-    "speed_sq": F.col("speed_kmh") * F.col("speed_kmh"),
-    "speed_cube": F.col("speed_kmh") * F.col("speed_kmh") * F.col("speed_kmh"),
-    "climb": F.col("gradient") * F.col("speed_kmh"),
-    "ac_kw": F.coalesce(F.col("ac_power_kw"), F.col("ac_power_w") / 1000.0, F.lit(0.0)),
-    "heater_kw": F.coalesce(F.col("heater_power_w") / 1000.0, F.lit(0.0)),
-    "temp_dev": F.abs(F.col("outside_air_temp_c") - F.lit(20.0)),
-}
+def energy_features() -> dict[str, Column]:
+    """The engineered inputs of the energy model, by name."""
+    return {
+        "speed": F.col("speed_kmh"),
+        "speed_sq": F.col("speed_kmh") * F.col("speed_kmh"),
+        "speed_cube": F.col("speed_kmh") * F.col("speed_kmh") * F.col("speed_kmh"),
+        "climb": F.col("gradient") * F.col("speed_kmh"),
+        "ac_kw": F.coalesce(F.col("ac_power_kw"), F.col("ac_power_w") / 1000.0, F.lit(0.0)),
+        "heater_kw": F.coalesce(F.col("heater_power_w") / 1000.0, F.lit(0.0)),
+        "temp_dev": F.abs(F.col("outside_air_temp_c") - F.lit(20.0)),
+    }
 
 
 def holdout_flag(fraction: float = 0.2) -> Column:
@@ -110,11 +112,12 @@ def energy_consumption_model(df: DataFrame, holdout: float = 0.2, ridge: float =
     base = df.filter(
         F.col("energy_consumption").isNotNull() & F.col("speed_kmh").isNotNull() & F.col("gradient").isNotNull()
     )
-    feats = base.withColumns({k: v for k, v in ENERGY_FEATURES.items()}).withColumn(
+    features = energy_features()
+    feats = base.withColumns(features).withColumn(
         "temp_dev", F.coalesce(F.col("temp_dev"), F.lit(0.0))
     )
     feats = feats.withColumn("held_out", holdout_flag(holdout))
-    names = list(ENERGY_FEATURES)
+    names = list(features)
     beta = _solve_least_squares(feats.filter(~F.col("held_out")), names, "energy_consumption", ridge)
     prediction = F.lit(float(beta[0]))
     for coef, name in zip(beta[1:], names):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ANOMALY_RULES, clean_sample, rejection_reason
 from fleetlens.schema import CANONICAL_COLUMNS
+from fleetlens.sql_common import READINGS_CTE
 
 
 def clean_samples(df: DataFrame) -> DataFrame:
@@ -68,3 +69,20 @@ def anomaly_samples(df: DataFrame) -> DataFrame:
         .withColumn("hits", hits)
         .filter(F.col("hits") > 0)
     )
+
+
+# Reference SQL (DuckDB) for the rows cleaning drops.
+REJECTED_SAMPLES_SQL = f"""
+WITH {READINGS_CTE}, x AS (
+  SELECT veh_id, trip_id, timestamp_ms, day_num, speed_kmh, energy_consumption,
+         CASE WHEN energy_consumption IS NULL THEN 'energy_missing' WHEN speed_kmh IS NULL THEN 'speed_missing'
+              WHEN speed_kmh < 0 THEN 'speed_negative' END AS reason FROM r)
+SELECT * FROM x WHERE reason IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for trip numbers shared by vehicles.
+SHARED_TRIP_NUMBERS_SQL = f"""
+WITH {READINGS_CTE}
+SELECT trip_id, count(DISTINCT veh_id) AS n_vehicles, list_sort(list(DISTINCT veh_id)) AS veh_ids, count(*) AS samples
+FROM r WHERE trip_id IS NOT NULL AND veh_id IS NOT NULL GROUP BY trip_id HAVING count(DISTINCT veh_id) >= 2
+"""

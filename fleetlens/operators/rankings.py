@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import high_rpm_moving, round_half_up, speeding
+from fleetlens.sql_common import READINGS_CTE, round_half_up as rsql
 
 
 def _check(threshold: float, name: str, limit: int) -> None:
@@ -77,3 +78,34 @@ def high_rpm_driving(
     return groups.orderBy(
         F.col("high_rpm_samples").desc(), *[F.col(k).asc_nulls_first() for k in keys]
     ).limit(limit)
+
+
+def _speeding_sql(threshold: float, where: str, limit: int) -> str:
+    return f"""
+WITH {READINGS_CTE}
+SELECT veh_id, trip_id, day_num, count(*) AS speeding_records,
+       {rsql("max(speed_kmh)", 2)} AS max_speed_kmh, {rsql("avg(speed_kmh)", 2)} AS avg_speed_kmh
+FROM r WHERE speed_kmh > {threshold} {where}
+GROUP BY veh_id, trip_id, day_num
+ORDER BY speeding_records DESC, veh_id ASC NULLS FIRST, trip_id ASC NULLS FIRST, day_num ASC NULLS FIRST
+LIMIT {limit}
+"""
+
+
+def _high_rpm_sql(threshold: float, where: str, limit: int) -> str:
+    return f"""
+WITH {READINGS_CTE}
+SELECT veh_id, trip_id, count(*) AS high_rpm_samples, {rsql("max(engine_rpm)", 1)} AS max_rpm,
+       {rsql("avg(engine_rpm)", 1)} AS avg_rpm, {rsql("avg(speed_kmh)", 2)} AS avg_speed_kmh
+FROM r WHERE engine_rpm > {threshold} AND speed_kmh > 0 {where}
+GROUP BY veh_id, trip_id
+ORDER BY high_rpm_samples DESC, veh_id ASC NULLS FIRST, trip_id ASC NULLS FIRST
+LIMIT {limit}
+"""
+
+
+# Reference SQL (DuckDB) for the speeding and high-RPM rankings, default and filtered.
+SPEEDING_EVENTS_SQL = _speeding_sql(80.0, "", 200)
+SPEEDING_EVENTS_FILTERED_SQL = _speeding_sql(90.0, "AND veh_id = 10 AND day_num >= 30 AND day_num <= 120", 1000)
+HIGH_RPM_DRIVING_SQL = _high_rpm_sql(3500.0, "", 200)
+HIGH_RPM_DRIVING_FILTERED_SQL = _high_rpm_sql(3000.0, "AND veh_id = 10", 50)

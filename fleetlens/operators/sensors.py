@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import count_where, haversine_km, round_half_up
+from fleetlens.sql_common import READINGS_CTE, haversine_sql, round_half_up as rsql
 
 
 def speed_histogram(df: DataFrame, band_kmh: int = 10) -> DataFrame:
@@ -96,3 +97,43 @@ def hv_battery_trip_usage(df: DataFrame) -> DataFrame:
         "min_soc",
         "max_soc",
     )
+
+
+# Reference SQL (DuckDB) for the per-vehicle sensor reports.
+SPEED_HISTOGRAM_SQL = f"""
+WITH {READINGS_CTE}
+SELECT veh_id, CAST(10 * floor(speed_kmh / 10) AS BIGINT) AS bin_kmh, count(*) AS samples
+FROM r WHERE veh_id IS NOT NULL AND speed_kmh >= 0 GROUP BY 1, 2
+"""
+
+IDLE_SHARE_BY_VEHICLE_SQL = f"""
+WITH {READINGS_CTE}
+SELECT veh_id, count(*) AS rated_samples, count(*) FILTER (WHERE speed_kmh = 0 AND engine_rpm > 0) AS idle_samples,
+       {rsql("(count(*) FILTER (WHERE speed_kmh = 0 AND engine_rpm > 0)) * 1.0 / count(*)", 4)} AS idle_share
+FROM r WHERE veh_id IS NOT NULL AND speed_kmh IS NOT NULL AND engine_rpm IS NOT NULL GROUP BY veh_id
+"""
+
+POSTED_LIMIT_SPEEDING_SQL = f"""
+WITH {READINGS_CTE}
+SELECT veh_id, trip_id, count(*) AS rated_samples, count(*) FILTER (WHERE speed_kmh > speed_limit_kmh) AS over_samples,
+       max(speed_kmh - speed_limit_kmh) AS max_excess_kmh,
+       {rsql("(count(*) FILTER (WHERE speed_kmh > speed_limit_kmh)) * 1.0 / count(*)", 4)} AS over_share
+FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND speed_kmh IS NOT NULL AND speed_limit_kmh IS NOT NULL
+GROUP BY veh_id, trip_id HAVING count(*) FILTER (WHERE speed_kmh > speed_limit_kmh) > 0
+"""
+
+CLIMATE_POWER_BY_VEHICLE_SQL = f"""
+WITH {READINGS_CTE}
+SELECT veh_id, count(coalesce(ac_power_kw, ac_power_w / 1000.0)) AS ac_samples,
+       avg(coalesce(ac_power_kw, ac_power_w / 1000.0)) AS mean_ac_kw,
+       avg(heater_power_w) AS mean_heater_w, avg(outside_air_temp_c) AS mean_oat_c
+FROM r WHERE veh_id IS NOT NULL GROUP BY veh_id
+"""
+
+MAP_MATCH_OFFSETS_SQL = f"""
+WITH {READINGS_CTE}, o AS (
+  SELECT veh_id, {haversine_sql("latitude", "longitude", "matched_latitude", "matched_longitude")} * 1000.0 AS off
+  FROM r WHERE veh_id IS NOT NULL)
+SELECT veh_id, count(*) AS matched_samples, avg(off) AS mean_offset_m, max(off) AS max_offset_m
+FROM o WHERE off IS NOT NULL GROUP BY veh_id
+"""

@@ -20,6 +20,7 @@ from fleetlens.functions.columns import (
 from fleetlens.operators.sequences import DEFAULT_BUCKET_MS, sequence_context, with_previous
 
 TRACK_ORDER = ["timestamp_ms", "latitude", "longitude"]
+from fleetlens.sql_common import READINGS_CTE, haversine_sql, round_half_up as rsql
 
 
 def _non_null(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -38,7 +39,10 @@ def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEF
     """
     keys = list(keys)
     rows = _non_null(df, keys)
-    out = with_previous(rows, keys, TRACK_ORDER, ["latitude", "longitude"], bucket_ms=bucket_ms)
+    # Rows tied on time and position but from different vehicles sharing a trip
+    # number are put in vehicle order, so every run gives the same segments.
+    order = TRACK_ORDER + (["veh_id"] if "veh_id" not in keys and "veh_id" in df.columns else [])
+    out = with_previous(rows, keys, order, ["latitude", "longitude"], bucket_ms=bucket_ms)
     return out.withColumn(
         "segment_km", haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     )
@@ -186,3 +190,61 @@ def trip_elevation_gain(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Da
         F.max("elevation_smoothed_m").alias("max_m"),
     )
 
+
+def _segments_sql(keys: str) -> str:
+    return f"""
+{READINGS_CTE}, s AS (
+  SELECT *, lag(latitude) OVER w AS prev_latitude, lag(longitude) OVER w AS prev_longitude
+  FROM r WHERE {" AND ".join(k + " IS NOT NULL" for k in keys.split(", "))}
+  WINDOW w AS (PARTITION BY {keys} ORDER BY timestamp_ms ASC NULLS FIRST, latitude ASC NULLS FIRST,
+               longitude ASC NULLS FIRST, veh_id ASC NULLS FIRST)),
+g AS (SELECT *, {haversine_sql("prev_latitude", "prev_longitude", "latitude", "longitude")} AS segment_km FROM s)"""
+
+
+# Reference SQL (DuckDB) for segments and trip summaries.
+TRIP_SEGMENTS_SQL = f"""
+WITH {_segments_sql("trip_id")}
+SELECT trip_id, veh_id, timestamp_ms, latitude, longitude, prev_latitude, prev_longitude, segment_km FROM g
+"""
+
+TRIP_SUMMARY_SQL = f"""
+WITH {_segments_sql("trip_id")}
+SELECT trip_id, min(veh_id) AS veh_id, min(timestamp_ms) AS start_time, max(timestamp_ms) AS end_time,
+       {rsql("sum(segment_km)", 3)} AS distance_km, {rsql("avg(speed_kmh)", 2)} AS avg_speed
+FROM g GROUP BY trip_id
+"""
+
+VEHICLE_TRIP_SUMMARY_SQL = f"""
+WITH {_segments_sql("veh_id, trip_id")}
+SELECT veh_id, trip_id, min(timestamp_ms) AS start_time, max(timestamp_ms) AS end_time,
+       {rsql("sum(segment_km)", 3)} AS distance_km, {rsql("avg(speed_kmh)", 2)} AS avg_speed
+FROM g GROUP BY veh_id, trip_id
+"""
+
+TRIP_FUEL_EFFICIENCY_SQL = f"""
+WITH {_segments_sql("trip_id")}, t AS (
+  SELECT trip_id, sum(segment_km) AS km, sum(CASE WHEN maf_g_sec >= 0 THEN maf_g_sec END) * (1.0 / 14.7 / 740.0) AS l
+  FROM g GROUP BY trip_id)
+SELECT trip_id, {rsql("km", 3)} AS distance_km, {rsql("l", 4)} AS fuel_l,
+       {rsql("CASE WHEN km <> 0 THEN 100.0 * l / km END", 2)} AS l_per_100km FROM t
+"""
+
+# Reference SQL (DuckDB) for per-trip extremes.
+TRIP_EXTREMES_SQL = f"""
+WITH {READINGS_CTE}
+SELECT trip_id, count(*) AS samples, min(timestamp_ms) AS start_time, max(timestamp_ms) AS end_time,
+       max(speed_kmh) AS max_speed_kmh, max(engine_rpm) AS max_rpm
+FROM r WHERE trip_id IS NOT NULL GROUP BY trip_id
+"""
+
+# Reference SQL (DuckDB) for the elevation profile per vehicle-trip.
+TRIP_ELEVATION_GAIN_SQL = f"""
+WITH {READINGS_CTE}, s AS (
+  SELECT veh_id, trip_id, elevation_smoothed_m AS e,
+         elevation_smoothed_m - lag(elevation_smoothed_m) OVER (PARTITION BY veh_id, trip_id
+           ORDER BY timestamp_ms ASC NULLS FIRST, elevation_smoothed_m ASC NULLS FIRST) AS d
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL)
+SELECT veh_id, trip_id, coalesce(sum(CASE WHEN d > 0 THEN d END), 0.0) AS gain_m,
+       coalesce(sum(CASE WHEN d < 0 THEN -d END), 0.0) AS loss_m, min(e) AS min_m, max(e) AS max_m
+FROM s GROUP BY veh_id, trip_id
+"""
