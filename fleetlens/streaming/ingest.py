@@ -24,6 +24,7 @@ folders are hidden from its readers by their leading underscore.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,8 +58,12 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def clean_landed_rows(files: DataFrame) -> DataFrame:
-    """Cleaned, typed rows of accepted files with their file name and line number; works on a stream and on a batch."""
+def landed_lines(files: DataFrame) -> DataFrame:
+    """Every data line of every landed file, typed, with the file's ``accepted`` flag and a ``clean`` flag.
+
+    Works on a stream and on a batch: the header is read from the file's own first
+    line before the lines are exploded, so no join is needed.
+    """
     text = F.decode(F.col("content"), "UTF-8")
     pieces = F.split(text, "\n")
     exploded = files.select(
@@ -68,16 +73,23 @@ def clean_landed_rows(files: DataFrame) -> DataFrame:
         F.size(pieces).alias("_n"),
         text.endswith("\n").alias("_ends_nl"),
     )
+    # "a\nb\n" splits into three pieces; the piece after the final line feed is not a line.
     lines = exploded.filter(~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1))).select(
         "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "accepted"
     )
-    cells = split_cells(data_lines(lines.filter(F.col("accepted"))))
+    cells = split_cells(data_lines(lines))
     typed = cells.select(
         "file_name",
         "line_no",
+        "accepted",
         *[typed_cell(name, F.col(f"_cells.c{i}")).alias(name) for i, (_, name, _) in enumerate(EXPORT_COLUMNS)],
     )
-    return typed.filter(clean_sample())
+    return typed.withColumn("clean", F.col("accepted") & clean_sample())
+
+
+def clean_landed_rows(files: DataFrame) -> DataFrame:
+    """Cleaned, typed rows of accepted files with their file name and line number."""
+    return landed_lines(files).filter(F.col("clean")).drop("accepted", "clean")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,23 +103,28 @@ def _batch_folder(batch_id: int) -> str:
 
 
 def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
-    """Append one micro-batch of landed files to the table, exactly once; returns its log entry."""
+    """Append one micro-batch of landed files to the table, exactly once; returns its log entry.
+
+    The clean-row count and the header verdict are observed during the write
+    itself; listing the batch's file names reads no file content.
+    """
     spark = files.sparkSession
-    files = files.persist()
-    listing = files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        header_ok(F.split(F.decode(F.col("content"), "UTF-8"), "\n")[0]).alias("accepted"),
-    ).collect()
-    file_name = listing[0].file_name if len(listing) == 1 else None
-    accepted = any(r.accepted for r in listing)
-
-    rows = clean_landed_rows(files).select(*CANONICAL_COLUMNS)
+    names = [r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()]
+    file_name = names[0] if len(names) == 1 else None
+
     observation = Observation(f"ingest_{batch_id}")
-    observed = rows.observe(observation, F.count(F.lit(1)).alias("clean_rows"))
+    lines = landed_lines(files).observe(
+        observation,
+        F.count(F.when(F.col("clean"), F.lit(1))).alias("clean_rows"),
+        F.max(F.col("accepted")).alias("accepted"),
+    )
+    rows = lines.filter(F.col("clean")).select(*CANONICAL_COLUMNS)
 
     staging = f"{table_path}/{STAGING_DIR}/{_batch_folder(batch_id)}-{uuid.uuid4().hex}"
-    observed.write.parquet(staging)
-    clean_rows = int(observation.get["clean_rows"])
+    rows.write.parquet(staging)
+    metrics = observation.get
+    clean_rows = int(metrics.get("clean_rows") or 0)
+    accepted = bool(metrics.get("accepted") or False)
 
     staged, fs = _fs(spark, staging)
     if clean_rows > 0:
@@ -121,10 +138,11 @@ def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
                 fs.rename(status.getPath(), target)
     fs.delete(staged, True)
 
-    files.unpersist()
     entry = {"batch_id": batch_id, "file_name": file_name, "accepted": accepted, "clean_rows": clean_rows}
-    log = spark.createDataFrame([entry], "batch_id bigint, file_name string, accepted boolean, clean_rows bigint")
-    log.write.mode("overwrite").json(f"{table_path}/{LOG_DIR}/{_batch_folder(batch_id)}")
+    log_path, _ = _fs(spark, f"{table_path}/{LOG_DIR}/{_batch_folder(batch_id)}.json")
+    out = fs.create(log_path, True)
+    out.write(bytearray(json.dumps(entry) + "\n", "utf-8"))
+    out.close()
     return entry
 
 
@@ -151,4 +169,4 @@ def ingest_log(spark: SparkSession, table_path: str) -> DataFrame:
     """Per micro-batch: the file it took, whether it was accepted, and the clean rows it appended."""
     return spark.read.schema(
         "batch_id bigint, file_name string, accepted boolean, clean_rows bigint"
-    ).json(f"{table_path}/{LOG_DIR}/*")
+    ).json(f"{table_path}/{LOG_DIR}/*.json")
