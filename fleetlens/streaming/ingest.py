@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.columns import clean_sample
 from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS
-from fleetlens.sources.landing import data_lines, header_ok, split_cells, typed_cell
+from fleetlens.sources.landing import header_ok, split_cells, strip_line, typed_cell
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOG_DIR = "_ingest_log"
@@ -59,7 +59,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
-    """Every data line of every landed file, typed, with the file's ``accepted`` flag and a ``clean`` flag.
+    """Every line of every landed file, typed, with the file's ``accepted`` flag and a ``clean`` flag.
 
     Works on a stream and on a batch: the header is read from the file's own first
     line before the lines are exploded, so no join is needed.
@@ -77,14 +77,18 @@ def landed_lines(files: DataFrame) -> DataFrame:
     lines = exploded.filter(~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1))).select(
         "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "accepted"
     )
-    cells = split_cells(data_lines(lines))
+    # Every line, the header included, flows on so that a header-only file still
+    # reports its header verdict; only data lines of accepted files can be clean.
+    is_data = (F.col("line_no") > 1) & (strip_line("line") != "")
+    cells = split_cells(lines.withColumn("_data", is_data))
     typed = cells.select(
         "file_name",
         "line_no",
         "accepted",
+        "_data",
         *[typed_cell(name, F.col(f"_cells.c{i}")).alias(name) for i, (_, name, _) in enumerate(EXPORT_COLUMNS)],
     )
-    return typed.withColumn("clean", F.col("accepted") & clean_sample())
+    return typed.withColumn("clean", F.col("accepted") & F.col("_data") & clean_sample()).drop("_data")
 
 
 def clean_landed_rows(files: DataFrame) -> DataFrame:
@@ -165,8 +169,37 @@ def start_ingest(
     return writer.start()
 
 
-def ingest_log(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per micro-batch: the file it took, whether it was accepted, and the clean rows it appended."""
-    return spark.read.schema(
+def landing_order(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landing folder's files in the order the stream admits them: ``(position, file_name)``.
+
+    The file stream source admits files by modification time; names break ties.
+    Listing reads file metadata only, as the stream source itself does.
+    """
+    root, fs = _fs(spark, landing_dir)
+    listed = sorted(
+        (st.getModificationTime(), st.getPath().getName())
+        for st in fs.listStatus(root)
+        if st.isFile() and st.getPath().getName().endswith(".csv")
+    )
+    return spark.createDataFrame(
+        [(i, name) for i, (_, name) in enumerate(listed)], "position bigint, listed_name string"
+    )
+
+
+def ingest_log(spark: SparkSession, table_path: str, landing_dir: str | None = None) -> DataFrame:
+    """Per micro-batch: the file it took, whether it was accepted, and the clean rows it appended.
+
+    An empty file gives its micro-batch no input row, so the batch cannot see the
+    file's name.  Given the landing folder of a stream that admitted one file per
+    micro-batch from its first batch on, such names are filled in from the folder's
+    admission order.
+    """
+    log = spark.read.schema(
         "batch_id bigint, file_name string, accepted boolean, clean_rows bigint"
     ).json(f"{table_path}/{LOG_DIR}/*.json")
+    if landing_dir is None:
+        return log
+    order = landing_order(spark, landing_dir)
+    return log.join(order, log.batch_id == order.position, "left").select(
+        "batch_id", F.coalesce("file_name", "listed_name").alias("file_name"), "accepted", "clean_rows"
+    )
