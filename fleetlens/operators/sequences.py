@@ -64,6 +64,7 @@ def sequence_context(
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     staged = df.withColumn(BUCKET, time_bucket(order[0], bucket_ms))
+    passthrough = [c for c in df.columns if c not in keys]
     if flag is not None:
         staged = staged.withColumn("_flag", F.coalesce(flag, F.lit(False)))
     exprs = {_RN: F.row_number().over(within)}
@@ -88,8 +89,11 @@ def sequence_context(
         return staged.drop(_RN)
 
     # One row per (keys, bucket): its last row's values, and for runs its start counts.
+    # The last row keeps every input column, so this branch reads exactly the columns
+    # the row-level branch reads and Spark reuses one shuffle of the data for both.
+    every = [F.col(c).alias(f"_all_{i}") for i, c in enumerate(passthrough)]
     buckets = staged.groupBy(*keys, BUCKET).agg(
-        F.max_by(F.struct(*carried), _RN).alias("_last"), *bucket_aggs
+        F.max_by(F.struct(*carried, *every), _RN).alias("_last"), *bucket_aggs
     )
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket))
