@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fleetlens.functions.columns import clean_sample, rejection_reason, round_half_up
-from fleetlens.schema import CANONICAL_COLUMNS, RAW_HEADERS, SAMPLE_SCHEMA
+from fleetlens.functions.columns import clean_sample, count_where, rejection_reason, round_half_up
+from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS, RAW_HEADERS, SAMPLE_SCHEMA
 from fleetlens.sources.landing import (
     cell_failures,
     csv_scan,
-    data_lines,
     header_ok,
     header_text,
     parse_accepted,
+    split_cells,
+    strip_line,
+    typed_cell,
     with_header_status,
 )
 from fleetlens.sources.readings import normalise_missing
@@ -73,23 +75,32 @@ def source_fallback(spark: SparkSession, table_path: str, readings_path: str) ->
 
 
 def landing_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per landed file: header check, data lines, rows kept by cleaning and rows dropped."""
+    """Per landed file: header check, data lines, rows kept by cleaning and rows dropped.
+
+    One aggregate over the lines counts both data lines and clean rows; only data
+    lines of accepted files are parsed.
+    """
     status = lines.filter(F.col("line_no") == 1).select("file_name", header_ok("line").alias("header_ok"))
-    counted = data_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
+    is_data = (F.col("line_no") > 1) & (strip_line("line") != "")
+    marked = lines.join(status, on="file_name", how="left").withColumn("_data", is_data)
+    cells = split_cells(marked)
+    row = F.struct(*[typed_cell(name, F.col(f"_cells.c{i}")).alias(name)
+                     for i, (_, name, _) in enumerate(EXPORT_COLUMNS) if name in ("speed_kmh", "energy_consumption")])
     clean = (
-        cleaned_landing_rows(lines)
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("clean_rows"))
+        F.coalesce(F.col("header_ok"), F.lit(False))
+        & F.col("_data")
+        & row["energy_consumption"].isNotNull()
+        & F.coalesce(row["speed_kmh"] >= 0, F.lit(False))
     )
-    audit = (
-        files.select("file_name", "landed_at", "n_bytes")
-        .join(status, on="file_name", how="left")
-        .join(counted, on="file_name", how="left")
-        .join(clean, on="file_name", how="left")
+    counts = cells.groupBy("file_name").agg(
+        F.max("header_ok").alias("header_ok"),
+        count_where(F.col("_data")).alias("data_lines"),
+        count_where(clean).alias("clean_rows"),
     )
+    audit = files.select("file_name", "landed_at", "n_bytes").join(counts, on="file_name", how="left")
     ok = F.coalesce("header_ok", F.lit(False))
     n_data = F.coalesce("data_lines", F.lit(0)).cast("bigint")
-    n_clean = F.when(ok, F.coalesce("clean_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    n_clean = F.coalesce("clean_rows", F.lit(0)).cast("bigint")
     return audit.select(
         "file_name",
         "landed_at",
@@ -185,9 +196,10 @@ def duplicate_landing_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def late_landed_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per landed file, cleaned rows that arrived after a file carrying a later day for the same vehicle.
 
-    For each vehicle, the greatest day seen in files landed strictly earlier is a
-    running maximum over a per-(vehicle, landing time) table: one row per vehicle
-    and file, not per sample.
+    Rows are first folded into one row per (file, vehicle, day) with a count, a
+    small table since a trip's samples share their day.  For each vehicle, the
+    greatest day seen in files landed strictly earlier is a running maximum over a
+    per-(vehicle, landing time) table, joined back to the folded rows.
     """
     rows = (
         cleaned_landing_rows(lines)
@@ -195,12 +207,13 @@ def late_landed_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
         .filter(F.col("veh_id").isNotNull() & F.col("day_num").isNotNull())
         .join(files.select("file_name", "landed_at"), on="file_name")
     )
-    per_landing = rows.groupBy("veh_id", "landed_at").agg(F.max("day_num").alias("_day_max"))
+    per_day = rows.groupBy("file_name", "landed_at", "veh_id", "day_num").agg(F.count(F.lit(1)).alias("n"))
+    per_landing = per_day.groupBy("veh_id", "landed_at").agg(F.max("day_num").alias("_day_max"))
     earlier = Window.partitionBy("veh_id").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_landing.select("veh_id", "landed_at", F.max("_day_max").over(earlier).alias("_prior_max"))
-    late = rows.join(prior, on=["veh_id", "landed_at"]).filter(F.col("day_num") < F.col("_prior_max"))
+    late = per_day.join(prior, on=["veh_id", "landed_at"]).filter(F.col("day_num") < F.col("_prior_max"))
     return late.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("late_rows"),
+        F.sum("n").alias("late_rows"),
         round_half_up(F.max(F.col("_prior_max") - F.col("day_num")), 6).alias("max_lag_days"),
     )
 

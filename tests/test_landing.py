@@ -98,3 +98,19 @@ def test_cell_parse_failures(landing):
 def test_duplicate_files(landing):
     files, lines = landing
     assert [tuple(r) for r in ingest.duplicate_landing_files(files, lines).collect()] == [("d.csv", "a.csv", 2)]
+
+
+def test_late_landed_rows(spark):
+    # Made-up files: vehicle 8's day 9.5 lands first, then two rows of its day 4.25.
+    lines = [
+        ("early.csv", 1, EXPORT_HEADER_LINE), ("early.csv", 2, data_line(day="9.5")),
+        ("late.csv", 1, EXPORT_HEADER_LINE), ("late.csv", 2, data_line(day="4.25")),
+        ("late.csv", 3, data_line(day="4.25", ts="200")), ("late.csv", 4, data_line(veh="9", day="1.0")),
+        ("same.csv", 1, EXPORT_HEADER_LINE), ("same.csv", 2, data_line(day="2.0")),
+    ]
+    files = [("early.csv", dt.datetime(2026, 2, 1), 1), ("late.csv", dt.datetime(2026, 3, 1), 1),
+             ("same.csv", dt.datetime(2026, 2, 1), 1)]
+    lines_df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    files_df = spark.createDataFrame(files, "file_name string, landed_at timestamp_ntz, n_bytes long")
+    got = sorted(tuple(r) for r in ingest.late_landed_rows(files_df, lines_df).collect())
+    assert got == [("late.csv", 2, 5.25)]
