@@ -138,16 +138,16 @@ def file_lines(files: DataFrame) -> DataFrame:
     A file is read whole by one task, as any non-splittable file is; its lines are
     numbered from 1.  An empty file yields no line.
     """
-    named = files.select(
+    text = F.decode(F.col("content"), "UTF-8")
+    # Per-file values are computed before the explode, once per file.
+    per_file = files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.decode(F.col("content"), "UTF-8").alias("_text"),
-    )
-    exploded = named.select(
-        "file_name",
-        F.posexplode(F.split(F.col("_text"), "\n")).alias("_pos", "line"),
-        F.size(F.split(F.col("_text"), "\n")).alias("_n"),
-        F.col("_text").endswith("\n").alias("_ends_nl"),
-        (F.length("_text") == 0).alias("_empty"),
+        F.split(text, "\n").alias("_pieces"),
+        text.endswith("\n").alias("_ends_nl"),
+        (F.length(text) == 0).alias("_empty"),
+    ).select("file_name", "_pieces", F.size("_pieces").alias("_n"), "_ends_nl", "_empty")
+    exploded = per_file.select(
+        "file_name", "_n", "_ends_nl", "_empty", F.posexplode("_pieces").alias("_pos", "line")
     )
     # "a\nb\n" splits into three pieces; the piece after the final line feed is not a line.
     kept = exploded.filter(~F.col("_empty") & ~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1)))

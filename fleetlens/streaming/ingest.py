@@ -65,13 +65,21 @@ def landed_lines(files: DataFrame) -> DataFrame:
     line before the lines are exploded, so no join is needed.
     """
     text = F.decode(F.col("content"), "UTF-8")
-    pieces = F.split(text, "\n")
-    exploded = files.select(
+    # Per-file values are computed once per file, before the lines are exploded, so
+    # the file's content is not carried into (or re-split for) every line.
+    per_file = files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        header_ok(pieces[0]).alias("accepted"),
-        F.posexplode(pieces).alias("_pos", "line"),
-        F.size(pieces).alias("_n"),
+        F.split(text, "\n").alias("_pieces"),
         text.endswith("\n").alias("_ends_nl"),
+    ).select(
+        "file_name",
+        "_pieces",
+        header_ok(F.col("_pieces")[0]).alias("accepted"),
+        F.size("_pieces").alias("_n"),
+        "_ends_nl",
+    )
+    exploded = per_file.select(
+        "file_name", "accepted", "_n", "_ends_nl", F.posexplode("_pieces").alias("_pos", "line")
     )
     # "a\nb\n" splits into three pieces; the piece after the final line feed is not a line.
     lines = exploded.filter(~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1))).select(
@@ -109,18 +117,17 @@ def _batch_folder(batch_id: int) -> str:
 def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
     """Append one micro-batch of landed files to the table, exactly once; returns its log entry.
 
-    The clean-row count and the header verdict are observed during the write
-    itself; listing the batch's file names reads no file content.
+    The clean-row count, the header verdict and the file name are observed during
+    the write itself.
     """
     spark = files.sparkSession
-    names = [r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()]
-    file_name = names[0] if len(names) == 1 else None
-
     observation = Observation(f"ingest_{batch_id}")
     lines = landed_lines(files).observe(
         observation,
         F.count(F.when(F.col("clean"), F.lit(1))).alias("clean_rows"),
         F.max(F.col("accepted")).alias("accepted"),
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
     )
     rows = lines.filter(F.col("clean")).select(*CANONICAL_COLUMNS)
 
@@ -129,6 +136,12 @@ def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
     metrics = observation.get
     clean_rows = int(metrics.get("clean_rows") or 0)
     accepted = bool(metrics.get("accepted") or False)
+    if metrics.get("first_file") is not None:
+        file_name = metrics["first_file"] if metrics["first_file"] == metrics["last_file"] else None
+    else:
+        # No line was read: the batch's files are empty; list their names (no content is read).
+        names = [r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()]
+        file_name = names[0] if len(names) == 1 else None
 
     staged, fs = _fs(spark, staging)
     if clean_rows > 0:
