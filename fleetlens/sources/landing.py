@@ -79,8 +79,19 @@ def typed_cell(name: str, cell: Column) -> Column:
 
 
 def split_cells(lines: DataFrame) -> DataFrame:
-    """Add ``_cells``: the 35 raw text cells of each line, split the CSV way."""
-    return lines.withColumn("_cells", F.from_csv(strip_line("line"), _RAW_CELLS, _CSV_OPTIONS))
+    """Add ``_cells``: the 35 raw text cells of each line, split the CSV way.
+
+    The parsed struct is produced once per line by a generator.  Reading its fields
+    straight off ``from_csv`` would let the optimizer give every field its own
+    pruned ``from_csv``, parsing each line once per column.
+    """
+    parsed = lines.select(
+        "*", F.inline(F.array(F.from_csv(strip_line("line"), _RAW_CELLS, _CSV_OPTIONS)))
+    )
+    names = [f"c{i}" for i in range(len(EXPORT_COLUMNS))]
+    return parsed.select(
+        *[c for c in parsed.columns if c not in names], F.struct(*names).alias("_cells")
+    )
 
 
 def with_header_status(lines: DataFrame) -> DataFrame:

@@ -76,3 +76,8 @@ def test_source_fallback(spark, data_dir):
 def test_nan_is_null_after_reading(spark):
     df = jobs.readings(spark, f"{data_root()}/odd")
     assert df.filter(F.isnan("speed_kmh") | F.isnan("energy_consumption")).count() == 0
+
+
+def test_each_landed_line_is_parsed_once(spark, data_dir):
+    plan = plan_of(ingest.batch_ingest(jobs.landing_lines(spark, data_dir)))
+    assert plan.count("from_csv(") == 1
