@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ANOMALY_RULES, clean_sample, rejection_reason
 from fleetlens.schema import CANONICAL_COLUMNS
-from fleetlens.sql_common import READINGS_CTE
+from fleetlens.sql_common import FULL_READINGS_CTE, READINGS_CTE
 
 
 def clean_samples(df: DataFrame) -> DataFrame:
@@ -86,3 +86,35 @@ WITH {READINGS_CTE}
 SELECT trip_id, count(DISTINCT veh_id) AS n_vehicles, list_sort(list(DISTINCT veh_id)) AS veh_ids, count(*) AS samples
 FROM r WHERE trip_id IS NOT NULL AND veh_id IS NOT NULL GROUP BY trip_id HAVING count(DISTINCT veh_id) >= 2
 """
+
+
+# Reference SQL (DuckDB) for the row-level quality queries over all 35 columns.
+CLEAN_SAMPLES_SQL = f"""
+WITH {FULL_READINGS_CTE}
+SELECT * FROM f WHERE energy_consumption IS NOT NULL AND speed_kmh >= 0
+"""
+
+DEDUP_SAMPLES_SQL = f"""
+WITH {FULL_READINGS_CTE}
+SELECT DISTINCT * FROM f
+"""
+
+SAMPLE_KEY_CONFLICTS_SQL = f"""
+WITH {FULL_READINGS_CTE}, d AS (
+  SELECT *, count(*) AS copies FROM f
+  WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND timestamp_ms IS NOT NULL GROUP BY ALL)
+SELECT veh_id, trip_id, timestamp_ms, sum(copies) AS rows, count(*) AS distinct_rows
+FROM d GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+ANOMALY_SAMPLES_SQL = f"""
+WITH {READINGS_CTE}, a AS (
+  SELECT veh_id, trip_id, timestamp_ms, speed_kmh, engine_rpm, maf_g_sec,
+         coalesce(engine_rpm > 6000 AND speed_kmh = 0, false) AS high_rpm_stopped,
+         coalesce(speed_kmh > 0 AND engine_rpm IS NULL, false) AS speed_without_rpm,
+         coalesce(speed_kmh > 0 AND engine_rpm = 0, false) AS speed_with_zero_rpm,
+         maf_g_sec IS NULL AS missing_maf FROM r)
+SELECT *, CAST(high_rpm_stopped AS INTEGER) + CAST(speed_without_rpm AS INTEGER)
+          + CAST(speed_with_zero_rpm AS INTEGER) + CAST(missing_maf AS INTEGER) AS hits
+FROM a WHERE high_rpm_stopped OR speed_without_rpm OR speed_with_zero_rpm OR missing_maf
+"""

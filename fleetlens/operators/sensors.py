@@ -137,3 +137,15 @@ WITH {READINGS_CTE}, o AS (
 SELECT veh_id, count(*) AS matched_samples, avg(off) AS mean_offset_m, max(off) AS max_offset_m
 FROM o WHERE off IS NOT NULL GROUP BY veh_id
 """
+
+
+# Reference SQL (DuckDB) for battery use per vehicle-trip.
+HV_BATTERY_TRIP_USAGE_SQL = f"""
+WITH {READINGS_CTE}, u AS (
+  SELECT veh_id, trip_id,
+         first(hv_battery_soc_pct ORDER BY timestamp_ms ASC NULLS LAST, hv_battery_soc_pct ASC) AS soc_start,
+         first(hv_battery_soc_pct ORDER BY timestamp_ms DESC NULLS LAST, hv_battery_soc_pct ASC) AS soc_end,
+         min(hv_battery_soc_pct) AS min_soc, max(hv_battery_soc_pct) AS max_soc
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND hv_battery_soc_pct IS NOT NULL GROUP BY 1, 2)
+SELECT veh_id, trip_id, soc_start, soc_end, soc_start - soc_end AS soc_drop, min_soc, max_soc FROM u
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import grid_cell, has_fix, speeding
-from fleetlens.operators.episodes import stop_events
+from fleetlens.operators.episodes import STOP_EVENTS_SQL, stop_events
 from fleetlens.operators.graph import link_components
+from fleetlens.sql_common import READINGS_CTE
 
 
 def speeding_hotspots(df: DataFrame, threshold: float = 80.0, cells_per_degree: int = 100) -> DataFrame:
@@ -104,3 +105,18 @@ def stop_location_clusters(df: DataFrame, cells_per_degree: int = 1000, min_stop
         "center_longitude",
         "cells",
     )
+
+
+# Reference SQL (DuckDB) for speeding and stop hotspots on the 0.01-degree grid.
+SPEEDING_HOTSPOTS_SQL = f"""
+WITH {READINGS_CTE}
+SELECT CAST(floor(100 * latitude) AS BIGINT) AS lat_cell, CAST(floor(100 * longitude) AS BIGINT) AS lon_cell,
+       count(*) AS samples, count(DISTINCT veh_id) AS vehicles, max(speed_kmh) AS max_speed_kmh
+FROM r WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND speed_kmh > 80 GROUP BY 1, 2
+"""
+
+STOP_HOTSPOTS_SQL = f"""
+SELECT CAST(floor(100 * latitude) AS BIGINT) AS lat_cell, CAST(floor(100 * longitude) AS BIGINT) AS lon_cell,
+       count(*) AS stops, count(DISTINCT veh_id) AS vehicles, sum(duration_ms) AS total_stop_ms
+FROM ({STOP_EVENTS_SQL}) st WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.sql_common import READINGS_CTE
+
 TIMELINE_ORDER = ["timestamp_ms", "speed_kmh", "engine_rpm", "maf_g_sec"]
 
 
@@ -54,3 +56,23 @@ def pack_timeline(timeline: DataFrame) -> DataFrame:
 def trip_timeline_arrays(df: DataFrame, limit: int = 500, trip_id: int | None = None) -> DataFrame:
     """Each trip's first samples as aligned lists: timestamps, speed, RPM and MAF."""
     return pack_timeline(trip_timeline(df, limit, trip_id))
+
+
+_TIMELINE_ROWS = f"""
+WITH {READINGS_CTE}, t AS (
+  SELECT trip_id, row_number() OVER (PARTITION BY trip_id ORDER BY timestamp_ms ASC NULLS FIRST,
+           speed_kmh ASC NULLS FIRST, engine_rpm ASC NULLS FIRST, maf_g_sec ASC NULLS FIRST) AS seq,
+         timestamp_ms, speed_kmh, engine_rpm, maf_g_sec
+  FROM r WHERE trip_id IS NOT NULL)"""
+
+# Reference SQL (DuckDB) for the first 500 samples of every trip, as rows and as lists.
+TRIP_TIMELINE_SQL = _TIMELINE_ROWS + """
+SELECT trip_id, CAST(seq AS INTEGER) AS seq, timestamp_ms, speed_kmh, engine_rpm, maf_g_sec FROM t WHERE seq <= 500
+"""
+
+TRIP_TIMELINE_ARRAYS_SQL = _TIMELINE_ROWS + """
+SELECT trip_id, CAST(count(*) AS INTEGER) AS count, list(timestamp_ms ORDER BY seq) AS timestamps,
+       list(speed_kmh ORDER BY seq) AS speed_kmh, list(engine_rpm ORDER BY seq) AS rpm,
+       list(maf_g_sec ORDER BY seq) AS maf_g_per_s
+FROM t WHERE seq <= 500 GROUP BY trip_id
+"""

@@ -39,9 +39,10 @@ def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEF
     """
     keys = list(keys)
     rows = _non_null(df, keys)
-    # Rows tied on time and position but from different vehicles sharing a trip
-    # number are put in vehicle order, so every run gives the same segments.
-    order = TRACK_ORDER + (["veh_id"] if "veh_id" not in keys and "veh_id" in df.columns else [])
+    # Rows tied on time and position (two vehicles sharing a trip number, or repeated
+    # keys with different readings) are ordered by their other columns, so every run
+    # gives the same segments.
+    order = TRACK_ORDER + [c for c in df.columns if c not in keys and c not in TRACK_ORDER]
     out = with_previous(rows, keys, order, ["latitude", "longitude"], bucket_ms=bucket_ms)
     return out.withColumn(
         "segment_km", haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
@@ -191,13 +192,13 @@ def trip_elevation_gain(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Da
     )
 
 
-def _segments_sql(keys: str) -> str:
+def _segments_sql(keys: str, ties: str = "veh_id") -> str:
     return f"""
 {READINGS_CTE}, s AS (
   SELECT *, lag(latitude) OVER w AS prev_latitude, lag(longitude) OVER w AS prev_longitude
   FROM r WHERE {" AND ".join(k + " IS NOT NULL" for k in keys.split(", "))}
   WINDOW w AS (PARTITION BY {keys} ORDER BY timestamp_ms ASC NULLS FIRST, latitude ASC NULLS FIRST,
-               longitude ASC NULLS FIRST, veh_id ASC NULLS FIRST)),
+               longitude ASC NULLS FIRST, {", ".join(t + " ASC NULLS FIRST" for t in ties.split(", "))})),
 g AS (SELECT *, {haversine_sql("prev_latitude", "prev_longitude", "latitude", "longitude")} AS segment_km FROM s)"""
 
 
@@ -208,21 +209,21 @@ SELECT trip_id, veh_id, timestamp_ms, latitude, longitude, prev_latitude, prev_l
 """
 
 TRIP_SUMMARY_SQL = f"""
-WITH {_segments_sql("trip_id")}
+WITH {_segments_sql("trip_id", "veh_id, speed_kmh")}
 SELECT trip_id, min(veh_id) AS veh_id, min(timestamp_ms) AS start_time, max(timestamp_ms) AS end_time,
        {rsql("sum(segment_km)", 3)} AS distance_km, {rsql("avg(speed_kmh)", 2)} AS avg_speed
 FROM g GROUP BY trip_id
 """
 
 VEHICLE_TRIP_SUMMARY_SQL = f"""
-WITH {_segments_sql("veh_id, trip_id")}
+WITH {_segments_sql("veh_id, trip_id", "speed_kmh")}
 SELECT veh_id, trip_id, min(timestamp_ms) AS start_time, max(timestamp_ms) AS end_time,
        {rsql("sum(segment_km)", 3)} AS distance_km, {rsql("avg(speed_kmh)", 2)} AS avg_speed
 FROM g GROUP BY veh_id, trip_id
 """
 
 TRIP_FUEL_EFFICIENCY_SQL = f"""
-WITH {_segments_sql("trip_id")}, t AS (
+WITH {_segments_sql("trip_id", "maf_g_sec")}, t AS (
   SELECT trip_id, sum(segment_km) AS km, sum(CASE WHEN maf_g_sec >= 0 THEN maf_g_sec END) * (1.0 / 14.7 / 740.0) AS l
   FROM g GROUP BY trip_id)
 SELECT trip_id, {rsql("km", 3)} AS distance_km, {rsql("l", 4)} AS fuel_l,
@@ -248,3 +249,32 @@ SELECT veh_id, trip_id, coalesce(sum(CASE WHEN d > 0 THEN d END), 0.0) AS gain_m
        coalesce(sum(CASE WHEN d < 0 THEN -d END), 0.0) AS loss_m, min(e) AS min_m, max(e) AS max_m
 FROM s GROUP BY veh_id, trip_id
 """
+
+
+# Reference SQL (DuckDB) for the GPS gap report per trip number.
+GPS_GAP_REPORT_SQL = f"""
+WITH {READINGS_CTE}, s AS (
+  SELECT trip_id, (latitude IS NOT NULL AND longitude IS NOT NULL) AS fix, row_number() OVER w AS rn,
+         lag(latitude IS NOT NULL AND longitude IS NOT NULL) OVER w AS pfix
+  FROM r WHERE trip_id IS NOT NULL
+  WINDOW w AS (PARTITION BY trip_id ORDER BY timestamp_ms ASC NULLS FIRST, latitude ASC NULLS FIRST,
+               longitude ASC NULLS FIRST)),
+runs AS (SELECT trip_id, rn - row_number() OVER (PARTITION BY trip_id ORDER BY rn) AS g FROM s WHERE NOT fix),
+longest AS (SELECT trip_id, max(c) AS longest FROM (SELECT trip_id, g, count(*) AS c FROM runs GROUP BY trip_id, g)
+            GROUP BY trip_id),
+totals AS (SELECT trip_id, count(*) AS samples, count(*) FILTER (WHERE NOT fix) AS no_fix_samples,
+           count(*) FILTER (WHERE pfix IS NOT NULL AND (NOT fix OR NOT pfix)) AS void_segments
+           FROM s GROUP BY trip_id)
+SELECT totals.*, coalesce(longest.longest, 0) AS longest_gap FROM totals LEFT JOIN longest USING (trip_id)
+"""
+
+# Reference SQL (DuckDB) for activity per vehicle and calendar day.
+DAILY_VEHICLE_ACTIVITY_SQL = f"""
+WITH {_segments_sql("trip_id", "veh_id, day_num, maf_g_sec")}, a AS (
+  SELECT veh_id, trip_id, day_num, maf_g_sec, segment_km FROM g
+  UNION ALL SELECT veh_id, trip_id, day_num, maf_g_sec, NULL FROM r WHERE trip_id IS NULL)
+SELECT veh_id, CAST(floor(day_num) AS BIGINT) AS day, count(*) AS samples, count(DISTINCT trip_id) AS trips,
+       coalesce({rsql("sum(segment_km)", 3)}, 0.0) AS distance_km,
+       {rsql("sum(CASE WHEN maf_g_sec >= 0 THEN maf_g_sec END) * (1.0 / 14.7 / 740.0)", 4)} AS fuel_l
+FROM a WHERE veh_id IS NOT NULL AND day_num IS NOT NULL GROUP BY 1, 2
+"""

@@ -17,6 +17,19 @@ READINGS_CTE = "r AS (SELECT veh_id, trip_id, timestamp_ms, " + ", ".join(
 ) + " FROM readings)"
 
 
+def _all_columns() -> str:
+    from fleetlens.schema import EXPORT_COLUMNS
+
+    return ", ".join(
+        f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}" if kind == "double" else name
+        for _, name, kind in EXPORT_COLUMNS
+    )
+
+
+# All 35 columns of readings with NaN turned into NULL, in canonical order.
+FULL_READINGS_CTE = "f AS (SELECT " + _all_columns() + " FROM readings)"
+
+
 def round_half_up(expr: str, digits: int) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), {digits}) AS DOUBLE)"
 
