@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import grid_cell, has_fix, speeding
 from fleetlens.operators.episodes import STOP_EVENTS_SQL, stop_events
 from fleetlens.operators.graph import link_components
+from fleetlens.plans.workspace import ensure_checkpoint_dir
 from fleetlens.sql_common import READINGS_CTE
 
 
@@ -50,6 +51,7 @@ def stop_location_clusters(df: DataFrame, cells_per_degree: int = 1000, min_stop
     time, centre (mean stop position) and extent in cells.  ``cluster_lat_cell`` and
     ``cluster_lon_cell`` name the cluster by its smallest cell.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     stops = stop_events(df).filter(
         has_fix() & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
     ).select(
@@ -60,6 +62,9 @@ def stop_location_clusters(df: DataFrame, cells_per_degree: int = 1000, min_stop
         grid_cell("latitude", cells_per_degree).alias("lat_cell"),
         grid_cell("longitude", cells_per_degree).alias("lon_cell"),
     )
+    # Stops feed both the busy-cell graph and the final per-cluster figures; writing
+    # them once to the checkpoint folder keeps stop detection from running twice.
+    stops = stops.checkpoint()
     cells = stops.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("n")).filter(
         F.col("n") >= min_stops
     ).select(F.struct("lat_cell", "lon_cell").alias("cell"))

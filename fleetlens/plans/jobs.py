@@ -10,6 +10,7 @@ the caller runs the action.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import (
     approx,
@@ -30,9 +31,9 @@ from fleetlens.plans.workspace import scratch_path
 from fleetlens.sources.readings import read_samples
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seed sample table, uncleaned, with NaN as NULL."""
-    return read_samples(spark, f"{data_dir}/readings.parquet")
+def readings(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """The seed sample table, uncleaned, with NaN as NULL (optionally pre-filtered in the scan)."""
+    return read_samples(spark, f"{data_dir}/readings.parquet", where)
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,9 @@ def speeding_events(spark, data_dir):
 
 def speeding_events_filtered(spark, data_dir):
     """Vehicle 10, days 30 to 120 inclusive, above 90 km/h, up to 1000 groups."""
+    in_scan = (F.col("veh_id") == 10) & F.col("day_num").between(30.0, 120.0)
     return rankings.speeding_events(
-        readings(spark, data_dir), threshold=90.0, veh_id=10, day_min=30, day_max=120, limit=1000
+        readings(spark, data_dir, in_scan), threshold=90.0, veh_id=10, day_min=30, day_max=120, limit=1000
     )
 
 
@@ -150,7 +152,8 @@ def high_rpm_driving(spark, data_dir):
 
 def high_rpm_driving_filtered(spark, data_dir):
     """Vehicle 10 above 3000 RPM, up to 50 groups."""
-    return rankings.high_rpm_driving(readings(spark, data_dir), rpm_threshold=3000.0, veh_id=10, limit=50)
+    in_scan = F.col("veh_id") == 10
+    return rankings.high_rpm_driving(readings(spark, data_dir, in_scan), rpm_threshold=3000.0, veh_id=10, limit=50)
 
 
 def sustained_high_rpm_runs(spark, data_dir):

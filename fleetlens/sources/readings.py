@@ -8,7 +8,7 @@ wrapped, so filters on the bigint ids still reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import nan_to_null
@@ -23,6 +23,15 @@ def normalise_missing(df: DataFrame) -> DataFrame:
     )
 
 
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    """Load a Parquet sample table (seed readings or a processed table) with NaN as NULL."""
-    return normalise_missing(spark.read.parquet(path).select(*CANONICAL_COLUMNS))
+def read_samples(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+    """Load a Parquet sample table (seed readings or a processed table) with NaN as NULL.
+
+    ``where`` is applied to the stored values before NaN is turned into NULL, so that
+    Parquet can use it to skip row groups and files.  Write it so that NaN does not
+    pass: a bounded range such as ``day_num.between(30, 120)`` already excludes NaN,
+    which compares above every number.
+    """
+    raw = spark.read.parquet(path).select(*CANONICAL_COLUMNS)
+    if where is not None:
+        raw = raw.filter(where)
+    return normalise_missing(raw)

@@ -124,3 +124,20 @@ def test_anomaly_model_flags_implausible_rows(spark, readings):
     flagged = scored[scored.veh_id < 0]
     assert flagged.is_anomaly.all()
     assert (flagged.score.min() > scored[scored.veh_id >= 0].score.quantile(0.99))
+
+
+def test_stop_clusters_match_grid_flood_fill(spark):
+    # Made-up stops: a depot of three adjacent busy cells, a lone busy cell, and quiet cells.
+    from fleetlens.operators import spatial
+
+    spots = [(42.1001, -83.1001)] * 3 + [(42.1012, -83.1001)] * 3 + [(42.1023, -83.1011)] * 4 \
+        + [(42.2005, -83.3005)] * 3 + [(42.3005, -83.4005)] * 2
+    rows = []
+    for i, (lat, lon) in enumerate(spots):
+        trip = 100 + i
+        rows += [(1.0, i % 4, trip, 0, lat, lon, 0.0, 1.0, 800.0, 0.1),
+                 (1.0, i % 4, trip, 1000, lat, lon, 0.0, 1.0, 800.0, 0.1),
+                 (1.0, i % 4, trip, 2000, lat + 0.01, lon, 30.0, 1.0, 900.0, 0.1)]
+    df = samples(spark, rows)
+    got = sorted((r.stops, r.cells, r.vehicles) for r in spatial.stop_location_clusters(df).collect())
+    assert got == [(3, 1, 3), (10, 3, 4)]

@@ -40,6 +40,15 @@ def test_no_python_in_hot_paths(spark, data_dir, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_day_range_reaches_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = plan_of(jobs.speeding_events_filtered(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(day_num,30.0), LessThanOrEqual(day_num,120.0)" in plan
+
+
 def test_timeline_limits_rows_before_the_shuffle(spark, data_dir):
     plan = plan_of(timelines.trip_timeline(jobs.readings(spark, data_dir), limit=500))
     assert "WindowGroupLimit" in plan
