@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import count_where, haversine_km, round_half_up
+from fleetlens.functions.columns import count_where, haversine_km, litres_factor, round_half_up, usable_maf
 from fleetlens.sql_common import READINGS_CTE, haversine_sql, round_half_up as rsql
 
 
@@ -26,6 +26,31 @@ def idle_share_by_vehicle(df: DataFrame) -> DataFrame:
     return out.withColumn("idle_share", round_half_up(F.col("idle_samples") / F.col("rated_samples"), 4))
 
 
+def trip_idle_fuel(df: DataFrame, sample_interval_s: float = 1.0) -> DataFrame:
+    """Per vehicle-trip: fuel burnt while idling (stationary with the engine turning) and its share.
+
+    Fuel is the MAF-based estimate of the analyses (usable MAF samples at the fixed
+    gasoline constants).  ``idle_share_of_fuel`` is NULL when the trip burnt nothing.
+    """
+    keys = ["veh_id", "trip_id"]
+    rows = df.filter(F.col("veh_id").isNotNull() & F.col("trip_id").isNotNull())
+    idle = (F.col("speed_kmh") == 0) & (F.col("engine_rpm") > 0)
+    factor = F.lit(litres_factor(sample_interval_s))
+    per_trip = rows.groupBy(*keys).agg(
+        count_where(idle).alias("idle_samples"),
+        (F.sum(F.when(idle, usable_maf())) * factor).alias("_idle_l"),
+        (F.sum(usable_maf()) * factor).alias("_fuel_l"),
+    )
+    share = F.when(F.col("_fuel_l") > 0, F.coalesce(F.col("_idle_l"), F.lit(0.0)) / F.col("_fuel_l"))
+    return per_trip.select(
+        *keys,
+        "idle_samples",
+        round_half_up(F.coalesce(F.col("_idle_l"), F.lit(0.0)), 4).alias("idle_fuel_l"),
+        round_half_up("_fuel_l", 4).alias("fuel_l"),
+        round_half_up(share, 4).alias("idle_share_of_fuel"),
+    )
+
+
 def posted_limit_speeding(df: DataFrame) -> DataFrame:
     """Per vehicle-trip: samples above the posted limit recorded with them, and the worst excess."""
     keys = ["veh_id", "trip_id"]
@@ -149,3 +174,16 @@ WITH {READINGS_CTE}, u AS (
   FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL AND hv_battery_soc_pct IS NOT NULL GROUP BY 1, 2)
 SELECT veh_id, trip_id, soc_start, soc_end, soc_start - soc_end AS soc_drop, min_soc, max_soc FROM u
 """
+
+# Reference SQL (DuckDB) for idle fuel per vehicle-trip.
+TRIP_IDLE_FUEL_SQL = f"""
+WITH {READINGS_CTE}, t AS (
+  SELECT veh_id, trip_id, count(*) FILTER (WHERE speed_kmh = 0 AND engine_rpm > 0) AS idle_samples,
+         sum(CASE WHEN speed_kmh = 0 AND engine_rpm > 0 AND maf_g_sec >= 0 THEN maf_g_sec END)
+           * (1.0 / 14.7 / 740.0) AS idle_l,
+         sum(CASE WHEN maf_g_sec >= 0 THEN maf_g_sec END) * (1.0 / 14.7 / 740.0) AS fuel_l
+  FROM r WHERE veh_id IS NOT NULL AND trip_id IS NOT NULL GROUP BY 1, 2)
+SELECT veh_id, trip_id, idle_samples, {rsql("coalesce(idle_l, 0.0)", 4)} AS idle_fuel_l, {rsql("fuel_l", 4)} AS fuel_l,
+       {rsql("CASE WHEN fuel_l > 0 THEN coalesce(idle_l, 0.0) / fuel_l END", 4)} AS idle_share_of_fuel
+FROM t
+"""

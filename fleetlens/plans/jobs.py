@@ -220,6 +220,10 @@ def speed_histogram(spark, data_dir):
     return sensors.speed_histogram(readings(spark, data_dir))
 
 
+def trip_idle_fuel(spark, data_dir):
+    return sensors.trip_idle_fuel(readings(spark, data_dir))
+
+
 def climate_power_by_vehicle(spark, data_dir):
     return sensors.climate_power_by_vehicle(readings(spark, data_dir))
 

@@ -163,3 +163,18 @@ def file_lines(files: DataFrame) -> DataFrame:
     # "a\nb\n" splits into three pieces; the piece after the final line feed is not a line.
     kept = exploded.filter(~F.col("_empty") & ~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1)))
     return kept.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Rename raw export headers to canonical names; columns without a raw header are kept as they are."""
+    return df.withColumnsRenamed({raw: name for raw, name, _ in EXPORT_COLUMNS if raw in df.columns})
+
+
+def read_export_folder(spark, folder: str) -> DataFrame:
+    """Typed rows ``(file_name, line_no, 35 columns)`` of every accepted CSV export in a folder.
+
+    Files are read whole (one task per file) and parsed with the same header check
+    and strict cell rules as landed lines.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    return csv_scan(file_lines(files))
