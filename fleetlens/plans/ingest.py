@@ -172,11 +172,13 @@ def duplicate_landing_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).filter(F.col("_last") >= 2)
     prints = prints.join(files.select("file_name", "landed_at"), on="file_name")
     content = ["n_lines", "_h1", "_h2"]
-    first = Window.partitionBy(*content).orderBy("landed_at", "file_name")
-    ranked = prints.withColumns({
-        "original_file": F.first("file_name").over(first.rowsBetween(Window.unboundedPreceding, 0)),
-        "copies": F.count(F.lit(1)).over(Window.partitionBy(*content)),
-    }).filter(F.col("file_name") != F.col("original_file"))
+    # The earliest file and the number of copies per content: a hash aggregate with
+    # map-side combine, so a file uploaded very many times is no hot group.
+    groups = prints.groupBy(*content).agg(
+        F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original_file"),
+        F.count(F.lit(1)).alias("copies"),
+    ).filter(F.col("copies") > 1)
+    ranked = prints.join(groups, on=content).filter(F.col("file_name") != F.col("original_file"))
     # Exact check: every line of the candidate equals the original's line at that number.
     cand = ranked.select("file_name", "original_file", "n_lines", "copies")
     cand_lines = lines.join(cand.select("file_name", "original_file"), on="file_name")
@@ -218,6 +220,34 @@ def late_landed_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for re-uploaded files: whole contents compared as text.
+DUPLICATE_LANDING_FILES_SQL = """
+WITH c AS (
+  SELECT l.file_name, f.landed_at,
+         string_agg(CAST(line_no AS VARCHAR) || chr(1) || line, chr(2) ORDER BY line_no) AS content
+  FROM landing_lines l JOIN landing_files f USING (file_name)
+  GROUP BY l.file_name, f.landed_at HAVING max(line_no) >= 2),
+r AS (
+  SELECT file_name,
+         first(file_name ORDER BY landed_at, file_name) OVER (PARTITION BY content) AS original_file,
+         count(*) OVER (PARTITION BY content) AS copies
+  FROM c)
+SELECT file_name, original_file, copies FROM r WHERE file_name <> original_file
+"""
+
+# Reference SQL (DuckDB) for rejected headers and where they depart from the export format.
+HEADER_MISMATCHES_SQL = (
+    "WITH h AS (SELECT file_name, string_split(regexp_replace(regexp_replace(line, '^' || chr(65279), ''), "
+    "chr(13) || '$', ''), ',') AS names FROM landing_lines WHERE line_no = 1), "
+    "e AS (SELECT [" + ", ".join("'" + h + "'" for h in RAW_HEADERS) + "] AS exp), "
+    "d AS (SELECT file_name, names, exp, min(i) AS i FROM h, e, "
+    "range(1, greatest(len(names), len(exp)) + 1) t(i) "
+    "WHERE names[i] IS DISTINCT FROM exp[i] GROUP BY file_name, names, exp) "
+    "SELECT file_name, CAST(len(names) AS INTEGER) AS found_columns, CAST(i AS INTEGER) AS first_diff, "
+    "exp[i] AS expected_name, names[i] AS found_name FROM d"
+)
+
+
 __all__ = [
     "append_samples",
     "batch_ingest",
