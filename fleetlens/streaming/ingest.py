@@ -86,7 +86,7 @@ def landed_lines(files: DataFrame) -> DataFrame:
         "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "accepted"
     )
     # Every line, the header included, flows on so that a header-only file still
-    # reports its header verdict; only data lines of accepted files can be clean.
+    # reports its header check; only data lines of accepted files can be clean.
     is_data = (F.col("line_no") > 1) & (strip_line("line") != "")
     cells = split_cells(lines.withColumn("_data", is_data))
     typed = cells.select(
@@ -117,7 +117,7 @@ def _batch_folder(batch_id: int) -> str:
 def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
     """Append one micro-batch of landed files to the table, exactly once; returns its log entry.
 
-    The clean-row count, the header verdict and the file name are observed during
+    The clean-row count, the header check result and the file name are observed during
     the write itself.
     """
     spark = files.sparkSession
