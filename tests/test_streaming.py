@@ -87,3 +87,13 @@ def test_upsert_and_running_totals(spark, folders):
     totals = state.current_totals(spark, f"{folders}/run", ["veh_id", "trip_id"])
     summary = sorted(tuple(r) for r in state.vehicle_summary_from_totals(totals).collect())
     assert [s[:3] for s in summary] == [(1, 1, 90.0), (2, 1, 85.0)]
+
+
+def test_running_totals_with_snapshots(spark, folders):
+    landing = f"{folders}/landing"
+    write_files(landing, FILES, 1_000_000)
+    run(state.start_running_aggregate(spark, landing, f"{folders}/run", f"{folders}/ck", "vehicle_trip",
+                                      available_now=True, snapshot_every=2))
+    assert os.path.isdir(f"{folders}/run/snapshots/batch-000000000003")
+    with_snapshots = state.current_totals(spark, f"{folders}/run", ["veh_id", "trip_id"])
+    assert sorted(tuple(r)[:4] for r in with_snapshots.collect()) == [(1, 10, 90.0, 1), (2, 20, 85.0, 1)]
