@@ -5,8 +5,9 @@ the previous one, stops and high-RPM stretches are runs of consecutive rows.  Th
 obvious plan, ``Window.partitionBy(trip)``, sorts a whole trip in one task, so a
 single very long or widely shared trip number would serialise the job.
 
-Here a sequence is cut into time buckets (``timestamp div bucket_ms``) and the
-window runs per ``(keys, bucket)``.  Only the first row of each bucket needs
+Here a sequence is cut into time buckets (``floor(timestamp / width)``) and the
+window runs per ``(keys, bucket)``.  The width is ``bucket_ms``, or narrower for
+keys so dense that a bucket would hold more than ``bucket_rows`` rows.  Only the first row of each bucket needs
 information from outside its bucket: the previous bucket's last row, and for
 runs, how many runs started before the bucket.  Those come from a bucket-level
 table (one row per key and bucket, orders of magnitude smaller than the data),
@@ -24,17 +25,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 600_000  # ten minutes of samples per bucket
+# A key with more rows than this gets buckets narrower than bucket_ms, sized to
+# hold about this many rows each.
+DEFAULT_BUCKET_ROWS = 2_000_000
+# At most this many keys are refined; with the row threshold above that bound
+# covers any key holding a noticeable share of the data.
+MAX_REFINED_KEYS = 100_000
 _NULL_BUCKET = -(2**63)
 
 BUCKET = "_seq_bucket"
 _RN = "_seq_rn"
 
 
-def time_bucket(ts_col: str, bucket_ms: int) -> Column:
+def time_bucket(ts_col: str, bucket_ms: int | Column) -> Column:
     """Monotone bucket of a timestamp; NULL timestamps get the smallest bucket."""
-    if bucket_ms <= 0:
+    if isinstance(bucket_ms, int) and bucket_ms <= 0:
         raise ValueError("bucket_ms must be positive")
-    return F.coalesce(F.expr(f"`{ts_col}` div {int(bucket_ms)}"), F.lit(_NULL_BUCKET))
+    width = F.lit(int(bucket_ms)) if isinstance(bucket_ms, int) else bucket_ms
+    return F.coalesce(F.floor(F.col(ts_col) / width).cast("bigint"), F.lit(_NULL_BUCKET))
+
+
+def _bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket_rows: int) -> DataFrame:
+    """``df`` with its time bucket; keys too dense for ``bucket_ms`` get a narrower width.
+
+    Per-key row counts and time spans come from a map-side-combined aggregate.
+    Keys with more than ``bucket_rows`` rows are few by construction (at most the
+    row count divided by ``bucket_rows``); their number is checked before the small
+    table of their widths is broadcast to the rows, so the data itself is not
+    shuffled for it.  Rows sharing one timestamp cannot be split, so a key is
+    spread over at most as many buckets as it has distinct timestamps.
+    """
+    stats = (
+        df.filter(F.col(ts_col).isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts_col).alias("_lo"), F.max(ts_col).alias("_hi"))
+        .filter(F.col("_n") > bucket_rows)
+    )
+    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    widths = stats.select(
+        *keys,
+        F.greatest(F.lit(1), F.least(F.lit(bucket_ms), F.floor(span * bucket_rows / F.col("_n")))).cast(
+            "bigint").alias("_width"),
+    )
+    refined = widths.limit(MAX_REFINED_KEYS + 1).count()
+    if refined == 0:
+        return df.withColumn(BUCKET, time_bucket(ts_col, bucket_ms))
+    if refined > MAX_REFINED_KEYS:
+        raise ValueError(f"more than {MAX_REFINED_KEYS} dense keys; raise bucket_rows")
+    joined = df.join(F.broadcast(widths), on=keys, how="left")
+    width = F.coalesce(F.col("_width"), F.lit(bucket_ms))
+    return joined.withColumn(BUCKET, time_bucket(ts_col, width)).drop("_width")
 
 
 def sequence_context(
@@ -46,6 +86,7 @@ def sequence_context(
     run_col: str = "run_id",
     prefix: str = "prev_",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Add, for every row, the previous row's values and optionally a run number.
 
@@ -63,7 +104,7 @@ def sequence_context(
     within = Window.partitionBy(*keys, BUCKET).orderBy(*sort)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    staged = df.withColumn(BUCKET, time_bucket(order[0], bucket_ms))
+    staged = _bucketed(df, keys, order[0], bucket_ms, bucket_rows)
     passthrough = [c for c in df.columns if c not in keys]
     if flag is not None:
         staged = staged.withColumn("_flag", F.coalesce(flag, F.lit(False)))
@@ -134,9 +175,12 @@ def with_previous(
     previous: list[str],
     prefix: str = "prev_",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Each row with ``prefix + c``: the value of ``c`` on the previous row of its sequence."""
-    return sequence_context(df, keys, order, previous, prefix=prefix, bucket_ms=bucket_ms).drop(BUCKET)
+    return sequence_context(
+        df, keys, order, previous, prefix=prefix, bucket_ms=bucket_ms, bucket_rows=bucket_rows
+    ).drop(BUCKET)
 
 
 def with_runs(
@@ -146,7 +190,8 @@ def with_runs(
     flag: Column,
     run_col: str = "run_id",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Rows where ``flag`` holds, each with the number of the run of consecutive flagged rows it is in."""
-    out = sequence_context(df, keys, order, flag=flag, run_col=run_col, bucket_ms=bucket_ms)
+    out = sequence_context(df, keys, order, flag=flag, run_col=run_col, bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     return out.filter(F.col("_flag")).drop("_flag", BUCKET)

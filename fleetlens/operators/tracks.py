@@ -17,7 +17,7 @@ from fleetlens.functions.columns import (
     haversine_km,
     round_half_up,
 )
-from fleetlens.operators.sequences import DEFAULT_BUCKET_MS, sequence_context, with_previous
+from fleetlens.operators.sequences import DEFAULT_BUCKET_MS, DEFAULT_BUCKET_ROWS, sequence_context, with_previous
 
 TRACK_ORDER = ["timestamp_ms", "latitude", "longitude"]
 from fleetlens.sql_common import READINGS_CTE, haversine_sql, round_half_up as rsql
@@ -30,7 +30,7 @@ def _non_null(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Every row with non-NULL keys, with the previous row's coordinates and the segment length.
 
     All input columns are kept, so callers can aggregate other readings alongside.
@@ -43,15 +43,15 @@ def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEF
     # keys with different readings) are ordered by their other columns, so every run
     # gives the same segments.
     order = TRACK_ORDER + [c for c in df.columns if c not in keys and c not in TRACK_ORDER]
-    out = with_previous(rows, keys, order, ["latitude", "longitude"], bucket_ms=bucket_ms)
+    out = with_previous(rows, keys, order, ["latitude", "longitude"], bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     return out.withColumn(
         "segment_km", haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     )
 
 
-def trip_segments(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def trip_segments(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Every GPS segment of every trip number, unrounded."""
-    return segments(df.select("trip_id", "veh_id", *TRACK_ORDER), ["trip_id"], bucket_ms).select(
+    return segments(df.select("trip_id", "veh_id", *TRACK_ORDER), ["trip_id"], bucket_ms, bucket_rows).select(
         "trip_id",
         "veh_id",
         "timestamp_ms",
@@ -64,7 +64,7 @@ def trip_segments(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFram
 
 
 def trip_summary(df: DataFrame, keys: list[str] = ("trip_id",), trip_id: int | None = None,
-                 bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                 bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per trip: vehicle, first and last timestamp, GPS distance and mean speed.
 
     ``keys=("trip_id",)`` merges vehicles sharing a trip number and reports the
@@ -74,7 +74,7 @@ def trip_summary(df: DataFrame, keys: list[str] = ("trip_id",), trip_id: int | N
     rows = df.select("veh_id", "trip_id", "speed_kmh", *TRACK_ORDER)
     if trip_id is not None:
         rows = rows.filter(F.col("trip_id") == F.lit(trip_id))
-    segs = segments(rows, keys, bucket_ms)
+    segs = segments(rows, keys, bucket_ms, bucket_rows)
     aggs = [] if "veh_id" in keys else [F.min("veh_id").alias("veh_id")]
     out = segs.groupBy(*keys).agg(
         *aggs,
@@ -87,9 +87,9 @@ def trip_summary(df: DataFrame, keys: list[str] = ("trip_id",), trip_id: int | N
     return out.select(*lead, "start_time", "end_time", "distance_km", "avg_speed")
 
 
-def vehicle_trip_summary(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def vehicle_trip_summary(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per (vehicle, trip number): times, GPS distance and mean speed, without merging vehicles."""
-    return trip_summary(df, ["veh_id", "trip_id"], bucket_ms=bucket_ms)
+    return trip_summary(df, ["veh_id", "trip_id"], bucket_ms=bucket_ms, bucket_rows=bucket_rows)
 
 
 def trip_extremes(df: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def trip_extremes(df: DataFrame) -> DataFrame:
 
 
 def trip_fuel_efficiency(df: DataFrame, sample_interval_s: float = 1.0,
-                         bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                         bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per trip number: GPS distance, estimated fuel and litres per 100 km."""
-    segs = segments(df.select("trip_id", "maf_g_sec", *TRACK_ORDER), ["trip_id"], bucket_ms)
+    segs = segments(df.select("trip_id", "maf_g_sec", *TRACK_ORDER), ["trip_id"], bucket_ms, bucket_rows)
     per_trip = segs.groupBy("trip_id").agg(
         F.sum("segment_km").alias("_km"),
         fuel_litres("maf_g_sec", sample_interval_s).alias("_l"),
@@ -125,7 +125,7 @@ def trip_fuel_efficiency(df: DataFrame, sample_interval_s: float = 1.0,
 
 
 def daily_vehicle_activity(df: DataFrame, sample_interval_s: float = 1.0,
-                           bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                           bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per vehicle and calendar day: samples, trips, GPS distance and estimated fuel.
 
     Segments come from trips keyed by trip number and count towards the vehicle and
@@ -134,7 +134,7 @@ def daily_vehicle_activity(df: DataFrame, sample_interval_s: float = 1.0,
     """
     cols = ["veh_id", "trip_id", "day_num", "maf_g_sec", *TRACK_ORDER]
     rows = df.select(*cols)
-    with_trip = segments(rows, ["trip_id"], bucket_ms).select(*cols, "segment_km")
+    with_trip = segments(rows, ["trip_id"], bucket_ms, bucket_rows).select(*cols, "segment_km")
     without_trip = rows.filter(F.col("trip_id").isNull()).withColumn(
         "segment_km", F.lit(None).cast("double")
     )
@@ -148,12 +148,12 @@ def daily_vehicle_activity(df: DataFrame, sample_interval_s: float = 1.0,
     return out
 
 
-def gps_gap_report(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def gps_gap_report(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per trip number: samples, samples without a fix, void segments and the longest fix-less run."""
     rows = df.filter(F.col("trip_id").isNotNull()).select("trip_id", *TRACK_ORDER)
     rows = rows.withColumns({"_fix": has_fix(), "_row": F.lit(True)})
     ctx = sequence_context(
-        rows, ["trip_id"], TRACK_ORDER, previous=["_fix", "_row"], flag=~F.col("_fix"), bucket_ms=bucket_ms
+        rows, ["trip_id"], TRACK_ORDER, previous=["_fix", "_row"], flag=~F.col("_fix"), bucket_ms=bucket_ms, bucket_rows=bucket_rows
     )
     void = F.col("prev__row").isNotNull() & (~F.col("_fix") | ~F.col("prev__fix"))
     totals = ctx.groupBy("trip_id").agg(
@@ -177,12 +177,12 @@ def gps_gap_report(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFra
     )
 
 
-def trip_elevation_gain(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def trip_elevation_gain(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per (vehicle, trip): climb and descent along the smoothed elevation, and its range."""
     keys = ["veh_id", "trip_id"]
     rows = _non_null(df.select(*keys, "timestamp_ms", "elevation_smoothed_m"), keys)
     seq = with_previous(rows, keys, ["timestamp_ms", "elevation_smoothed_m"], ["elevation_smoothed_m"],
-                        bucket_ms=bucket_ms)
+                        bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     diff = F.col("elevation_smoothed_m") - F.col("prev_elevation_smoothed_m")
     return seq.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(diff > 0, diff)), F.lit(0.0)).alias("gain_m"),

@@ -44,20 +44,21 @@ def _walk(rows):
     return prev, runs
 
 
-@pytest.mark.parametrize("seed,bucket_ms", [(1, 300), (2, 700), (3, 100_000)])
-def test_previous_and_runs_match_brute_force(spark, seed, bucket_ms):
+@pytest.mark.parametrize("seed,bucket_ms,bucket_rows", [(1, 300, 10**9), (2, 700, 10**9), (3, 100_000, 10**9),
+                                                         (4, 100_000, 40), (5, 2_000, 5)])
+def test_previous_and_runs_match_brute_force(spark, seed, bucket_ms, bucket_rows):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, "k long, ts long, v double").withColumn("one", F.lit(1))
     exp_prev, exp_runs = _walk(rows)
 
-    got = with_previous(df, ["k"], ["ts", "v"], ["v", "one"], bucket_ms=bucket_ms)
+    got = with_previous(df, ["k"], ["ts", "v"], ["v", "one"], bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     got_prev = sorted(
         ((r.k, r.ts, r.v, r.prev_v, r.prev_one is not None) for r in got.collect()),
         key=lambda t: tuple((x is None, x) for x in t),
     )
     assert got_prev == sorted(exp_prev, key=lambda t: tuple((x is None, x) for x in t))
 
-    runs = with_runs(df, ["k"], ["ts", "v"], F.col("v") == 0.0, bucket_ms=bucket_ms)
+    runs = with_runs(df, ["k"], ["ts", "v"], F.col("v") == 0.0, bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     got_runs = sorted(((r.k, r.ts, r.run_id) for r in runs.collect()), key=lambda t: tuple((x is None, x) for x in t))
     assert got_runs == sorted(exp_runs, key=lambda t: tuple((x is None, x) for x in t))
 
@@ -68,3 +69,15 @@ def test_hot_sequence_is_split_across_buckets(spark):
     out = with_previous(df, ["k"], ["ts"], ["ts"], bucket_ms=10_000)
     bad = out.filter((F.col("prev_ts").isNull() & (F.col("ts") != 0)) | (F.col("ts") - F.col("prev_ts") != 100))
     assert bad.count() == 0
+
+
+def test_dense_keys_get_narrower_buckets(spark):
+    from fleetlens.operators.sequences import BUCKET, sequence_context
+
+    # Key 1 holds 2000 rows within one default bucket; key 2 holds 10.
+    rows = [(1, t, 0.0) for t in range(0, 200_000, 100)] + [(2, t * 1000, 0.0) for t in range(10)]
+    df = spark.createDataFrame(rows, "k long, ts long, v double")
+    out = sequence_context(df, ["k"], ["ts"], ["ts"], bucket_ms=600_000, bucket_rows=100)
+    buckets = {r.k: r.n for r in out.groupBy("k").agg(F.count_distinct(BUCKET).alias("n")).collect()}
+    assert buckets[1] >= 15 and buckets[2] == 1
+    assert out.filter((F.col("k") == 1) & (F.col("ts") > 0) & (F.col("ts") - F.col("prev_ts") != 100)).count() == 0
