@@ -26,14 +26,19 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 
 def sustained_high_rpm_runs(
-    df: DataFrame, rpm_threshold: float = 3500.0, min_samples: int = 3, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS
+    df: DataFrame,
+    rpm_threshold: float = 3500.0,
+    min_samples: int = 3,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Maximal runs of consecutive moving samples above the RPM threshold, at least ``min_samples`` long."""
     if min_samples < 1:
         raise ValueError("min_samples must be at least 1")
     order = ["timestamp_ms", "engine_rpm", "speed_kmh"]
     rows = _keyed(df.select(*SEQUENCE_KEYS, *order))
-    runs = with_runs(rows, SEQUENCE_KEYS, order, high_rpm_moving(rpm_threshold), bucket_ms=bucket_ms, bucket_rows=bucket_rows)
+    runs = with_runs(rows, SEQUENCE_KEYS, order, high_rpm_moving(rpm_threshold),
+                     bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     out = runs.groupBy(*SEQUENCE_KEYS, "run_id").agg(
         F.min("timestamp_ms").alias("start_ms"),
         F.max("timestamp_ms").alias("end_ms"),
@@ -45,11 +50,16 @@ def sustained_high_rpm_runs(
     )
 
 
-def stop_events(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def stop_events(
+    df: DataFrame,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Maximal runs of stationary samples (speed exactly 0), with duration and first position."""
     order = ["timestamp_ms", "speed_kmh", "latitude", "longitude"]
     rows = _keyed(df.select(*SEQUENCE_KEYS, *order))
-    runs = with_runs(rows, SEQUENCE_KEYS, order, F.col("speed_kmh") == 0, bucket_ms=bucket_ms, bucket_rows=bucket_rows)
+    runs = with_runs(rows, SEQUENCE_KEYS, order, F.col("speed_kmh") == 0,
+                     bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     out = runs.groupBy(*SEQUENCE_KEYS, "run_id").agg(
         F.min("timestamp_ms").alias("start_ms"),
         F.max("timestamp_ms").alias("end_ms"),
@@ -67,11 +77,17 @@ def stop_events(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows:
     )
 
 
-def harsh_braking_events(df: DataFrame, threshold: float = 3.0, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def harsh_braking_events(
+    df: DataFrame,
+    threshold: float = 3.0,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Consecutive sample pairs decelerating at ``threshold`` m/s² or more, keyed by the later sample."""
     order = ["timestamp_ms", "speed_kmh"]
     rows = _keyed(df.select(*SEQUENCE_KEYS, *order))
-    seq = with_previous(rows, SEQUENCE_KEYS, order, ["timestamp_ms", "speed_kmh"], bucket_ms=bucket_ms, bucket_rows=bucket_rows)
+    seq = with_previous(rows, SEQUENCE_KEYS, order, ["timestamp_ms", "speed_kmh"],
+                        bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     dt_s = (F.col("timestamp_ms") - F.col("prev_timestamp_ms")) / 1000.0
     decel = (F.col("prev_speed_kmh") - F.col("speed_kmh")) / 3.6 / dt_s
     valid = (
@@ -89,10 +105,16 @@ def harsh_braking_events(df: DataFrame, threshold: float = 3.0, bucket_ms: int =
     )
 
 
-def sampling_gaps(df: DataFrame, gap_ms: int = 5000, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def sampling_gaps(
+    df: DataFrame,
+    gap_ms: int = 5000,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Consecutive samples of a vehicle-trip more than ``gap_ms`` apart."""
     rows = _keyed(df.select(*SEQUENCE_KEYS, "timestamp_ms"))
-    seq = with_previous(rows, SEQUENCE_KEYS, ["timestamp_ms"], ["timestamp_ms"], bucket_ms=bucket_ms, bucket_rows=bucket_rows)
+    seq = with_previous(rows, SEQUENCE_KEYS, ["timestamp_ms"], ["timestamp_ms"],
+                        bucket_ms=bucket_ms, bucket_rows=bucket_rows)
     gap = F.col("timestamp_ms") - F.col("prev_timestamp_ms")
     return seq.filter(gap > F.lit(int(gap_ms))).select(
         *SEQUENCE_KEYS,

@@ -140,8 +140,7 @@ ANOMALY_FEATURES = ["speed_kmh", "engine_rpm", "maf_g_sec", "absolute_load_pct"]
 
 def _chi2_quantile(p: float, k: int) -> float:
     """Chi-square quantile by the Wilson-Hilferty approximation."""
-    # Normal quantile by Acklam's rational approximation would be overkill here;
-    # a few bisection steps on the error function are exact enough.
+    # The normal quantile comes from bisection on the error function.
     lo, hi = -10.0, 10.0
     for _ in range(80):
         mid = (lo + hi) / 2
@@ -163,8 +162,7 @@ def sample_anomaly_model(df: DataFrame, features: list[str] = ANOMALY_FEATURES,
     freedom per feature, the score's distribution for normally distributed
     readings.  Rows missing any feature are not scored.
     """
-    rows = df.filter(F.lit(True) if not features else F.reduce(
-        F.array(*[F.col(f).isNotNull() for f in features]), F.lit(True), lambda acc, x: acc & x))
+    rows = df.dropna(subset=list(features))
     k = len(features)
     aggs = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)]
     aggs += [F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(features)

@@ -30,7 +30,12 @@ def _non_null(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def segments(
+    df: DataFrame,
+    keys: list[str] = ("trip_id",),
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Every row with non-NULL keys, with the previous row's coordinates and the segment length.
 
     All input columns are kept, so callers can aggregate other readings alongside.
@@ -49,7 +54,11 @@ def segments(df: DataFrame, keys: list[str] = ("trip_id",), bucket_ms: int = DEF
     )
 
 
-def trip_segments(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def trip_segments(
+    df: DataFrame,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Every GPS segment of every trip number, unrounded."""
     return segments(df.select("trip_id", "veh_id", *TRACK_ORDER), ["trip_id"], bucket_ms, bucket_rows).select(
         "trip_id",
@@ -87,7 +96,11 @@ def trip_summary(df: DataFrame, keys: list[str] = ("trip_id",), trip_id: int | N
     return out.select(*lead, "start_time", "end_time", "distance_km", "avg_speed")
 
 
-def vehicle_trip_summary(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def vehicle_trip_summary(
+    df: DataFrame,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Per (vehicle, trip number): times, GPS distance and mean speed, without merging vehicles."""
     return trip_summary(df, ["veh_id", "trip_id"], bucket_ms=bucket_ms, bucket_rows=bucket_rows)
 
@@ -148,12 +161,17 @@ def daily_vehicle_activity(df: DataFrame, sample_interval_s: float = 1.0,
     return out
 
 
-def gps_gap_report(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def gps_gap_report(
+    df: DataFrame,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Per trip number: samples, samples without a fix, void segments and the longest fix-less run."""
     rows = df.filter(F.col("trip_id").isNotNull()).select("trip_id", *TRACK_ORDER)
     rows = rows.withColumns({"_fix": has_fix(), "_row": F.lit(True)})
     ctx = sequence_context(
-        rows, ["trip_id"], TRACK_ORDER, previous=["_fix", "_row"], flag=~F.col("_fix"), bucket_ms=bucket_ms, bucket_rows=bucket_rows
+        rows, ["trip_id"], TRACK_ORDER, previous=["_fix", "_row"], flag=~F.col("_fix"), bucket_ms=bucket_ms,
+        bucket_rows=bucket_rows,
     )
     void = F.col("prev__row").isNotNull() & (~F.col("_fix") | ~F.col("prev__fix"))
     totals = ctx.groupBy("trip_id").agg(
@@ -177,7 +195,11 @@ def gps_gap_report(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_row
     )
 
 
-def trip_elevation_gain(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def trip_elevation_gain(
+    df: DataFrame,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
     """Per (vehicle, trip): climb and descent along the smoothed elevation, and its range."""
     keys = ["veh_id", "trip_id"]
     rows = _non_null(df.select(*keys, "timestamp_ms", "elevation_smoothed_m"), keys)

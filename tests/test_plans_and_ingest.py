@@ -90,3 +90,11 @@ def test_nan_is_null_after_reading(spark):
 def test_each_landed_line_is_parsed_once(spark, data_dir):
     plan = plan_of(ingest.batch_ingest(jobs.landing_lines(spark, data_dir)))
     assert plan.count("from_csv(") == 1
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from fleetlens.__main__ import available_jobs, main
+
+    assert {"fleet_summary", "csv_scan", "trip_summary"} <= set(available_jobs())
+    assert main(["fleet_summary", data_dir, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
