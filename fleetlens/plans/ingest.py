@@ -51,6 +51,21 @@ def append_samples(rows: DataFrame, table_path: str, partition_by: list[str] | N
     writer.parquet(table_path)
 
 
+def quarantine_path(table_path: str) -> str:
+    """Where the rows cleaning drops are kept: a side table next to the processed table."""
+    return table_path.rstrip("/") + "_rejected"
+
+
+def ingest_landing(lines: DataFrame, table_path: str, partition_by: list[str] | None = None) -> None:
+    """Append the clean rows of landed lines to the processed table and quarantine the rest beside it.
+
+    The quarantine holds ``(file_name, line_no, veh_id, trip_id, timestamp_ms,
+    reason)`` for every parsed row of an accepted file that cleaning drops.
+    """
+    append_samples(batch_ingest(lines), table_path, partition_by)
+    rejected_landing_rows(lines).write.mode("append").parquet(quarantine_path(table_path))
+
+
 def read_processed(spark: SparkSession, table_path: str) -> DataFrame:
     """The processed table with its fixed schema (an empty folder reads as zero rows)."""
     return spark.read.schema(SAMPLE_SCHEMA).parquet(table_path)
@@ -250,6 +265,8 @@ HEADER_MISMATCHES_SQL = (
 
 __all__ = [
     "append_samples",
+    "ingest_landing",
+    "quarantine_path",
     "batch_ingest",
     "cell_parse_failures",
     "cleaned_landing_rows",

@@ -278,11 +278,10 @@ def landing_file_audit(spark, data_dir):
 
 
 def rejected_landing_rows(spark, data_dir):
-    """The quarantine table, written next to a fresh processed table and read back."""
+    """Ingest the landing folder into a fresh table with its quarantine beside it; returns the quarantine."""
     table = scratch_path(spark, "processed")
-    rejected = ingest.rejected_landing_rows(landing_lines(spark, data_dir))
-    rejected.write.parquet(f"{table}_rejected")
-    return spark.read.parquet(f"{table}_rejected")
+    ingest.ingest_landing(landing_lines(spark, data_dir), table)
+    return spark.read.parquet(ingest.quarantine_path(table))
 
 
 def duplicate_landing_files(spark, data_dir):

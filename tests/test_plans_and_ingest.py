@@ -98,3 +98,13 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     assert {"fleet_summary", "csv_scan", "trip_summary"} <= set(available_jobs())
     assert main(["fleet_summary", data_dir, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
+def test_ingest_writes_quarantine_beside_the_table(spark, data_dir, tmp_path):
+    lines = jobs.landing_lines(spark, data_dir)
+    table = str(tmp_path / "processed")
+    ingest.ingest_landing(lines, table)
+    kept = ingest.read_processed(spark, table).count()
+    rejected = spark.read.parquet(ingest.quarantine_path(table)).count()
+    assert kept == ingest.batch_ingest(lines).count()
+    assert kept + rejected == ingest.csv_scan(lines).count()
