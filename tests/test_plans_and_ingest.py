@@ -56,7 +56,8 @@ def test_timeline_limits_rows_before_the_shuffle(spark, data_dir):
 
 def test_last_position_uses_partial_aggregation(spark, data_dir):
     plan = plan_of(jobs.vehicle_last_position(spark, data_dir))
-    assert "Window" not in plan and "partial_max_by" in plan
+    assert "Window" not in plan and "partial_max_by" in plan and "partial_max(timestamp_ms" in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_parquet_append_unions_rows(spark, data_dir):
