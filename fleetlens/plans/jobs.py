@@ -381,25 +381,25 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_fleet_summary(spark, data_dir):
-    """Ingest the landing folder into a fresh processed table, then: one-row dashboard: vehicles, trip numbers, mean speed, fuel and the top speeding vehicle."""
+    """Ingest the landing folder, then the one-row fleet summary over the written table."""
     return summaries.fleet_summary(_landed(spark, data_dir))
 
 
 def landed_speeding_events(spark, data_dir):
-    """Ingest the landing folder into a fresh processed table, then: vehicle-trip-day groups ranked by samples strictly above ``threshold`` km/h."""
+    """Ingest the landing folder, then the speeding ranking (80 km/h, 200 groups) over the written table."""
     return rankings.speeding_events(_landed(spark, data_dir))
 
 
 def landed_high_rpm_driving(spark, data_dir):
-    """Ingest the landing folder into a fresh processed table, then: vehicle-trips ranked by moving samples with engine RPM strictly above the threshold."""
+    """Ingest the landing folder, then the high-RPM ranking (3500 RPM, 200 groups) over the written table."""
     return rankings.high_rpm_driving(_landed(spark, data_dir))
 
 
 def landed_vehicle_summary(spark, data_dir):
-    """Ingest the landing folder into a fresh processed table, then: per vehicle: distinct trips, mean speed and RPM, estimated fuel and anomaly rule hits."""
+    """Ingest the landing folder, then the per-vehicle summary over the written table."""
     return summaries.vehicle_summary(_landed(spark, data_dir))
 
 
 def landed_trip_summary(spark, data_dir):
-    """Ingest the landing folder into a fresh processed table, then: per trip: vehicle, first and last timestamp, GPS distance and mean speed."""
+    """Ingest the landing folder, then the per-trip summary over the written table."""
     return tracks.trip_summary(_landed(spark, data_dir))
