@@ -45,7 +45,7 @@ def time_bucket(ts_col: str, bucket_ms: int | Column) -> Column:
     return F.coalesce(F.floor(F.col(ts_col) / width).cast("bigint"), F.lit(_NULL_BUCKET))
 
 
-def _bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket_rows: int) -> DataFrame:
+def bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket_rows: int) -> DataFrame:
     """``df`` with its time bucket; keys too dense for ``bucket_ms`` get a narrower width.
 
     Per-key row counts and time spans come from a map-side-combined aggregate.
@@ -104,7 +104,7 @@ def sequence_context(
     within = Window.partitionBy(*keys, BUCKET).orderBy(*sort)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    staged = _bucketed(df, keys, order[0], bucket_ms, bucket_rows)
+    staged = bucketed(df, keys, order[0], bucket_ms, bucket_rows)
     passthrough = [c for c in df.columns if c not in keys]
     if flag is not None:
         staged = staged.withColumn("_flag", F.coalesce(flag, F.lit(False)))

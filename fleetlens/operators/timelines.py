@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.sequences import BUCKET, DEFAULT_BUCKET_MS, DEFAULT_BUCKET_ROWS, bucketed
 from fleetlens.sql_common import READINGS_CTE
 
 TIMELINE_ORDER = ["timestamp_ms", "speed_kmh", "engine_rpm", "maf_g_sec"]
@@ -15,24 +16,48 @@ def trip_timeline(df: DataFrame, limit: int = 500, trip_id: int | None = None) -
 
     Trips are keyed by trip number alone, so vehicles sharing a number share a
     timeline.  Rows order by timestamp, then speed, RPM and MAF, NULLs first; NULL
-    readings keep their place.  With a small limit Spark keeps only the first
-    ``limit`` rows per trip in every map task before the shuffle, so a very long
-    trip does not move all its samples.
+    readings keep their place.  Up to Spark's window group limit threshold, each map
+    task keeps only the first ``limit`` rows per trip before the shuffle; above it,
+    samples are numbered per time bucket of a trip (see ``_timeline_by_buckets``),
+    so a very long trip is never sorted in one task.
     """
     if limit is None or limit < 1:
         raise ValueError("limit must be at least 1")
     rows = df.filter(F.col("trip_id").isNotNull())
     if trip_id is not None:
         rows = rows.filter(F.col("trip_id") == F.lit(trip_id))
+    rows = rows.select("trip_id", *TIMELINE_ORDER)
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if limit > threshold:
+        return _timeline_by_buckets(rows, limit)
     w = Window.partitionBy("trip_id").orderBy(*[F.col(c).asc_nulls_first() for c in TIMELINE_ORDER])
     return (
-        rows.select("trip_id", *TIMELINE_ORDER)
-        .withColumn("seq", F.row_number().over(w))
+        rows.withColumn("seq", F.row_number().over(w))
         .filter(F.col("seq") <= limit)
         .select("trip_id", "seq", *TIMELINE_ORDER)
     )
 
 
+def _timeline_by_buckets(rows: DataFrame, limit: int) -> DataFrame:
+    """First ``limit`` samples per trip without a trip-wide sort.
+
+    Rows are cut into time buckets per trip; a bucket-level table (one row per trip
+    and bucket) gives each bucket the number of rows before it, keeps only buckets
+    that start before position ``limit``, and rows are numbered within their bucket.
+    """
+    staged = bucketed(rows, ["trip_id"], "timestamp_ms", DEFAULT_BUCKET_MS, DEFAULT_BUCKET_ROWS)
+    counts = staged.groupBy("trip_id", BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("trip_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    kept = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).filter(
+        F.col("_before") < limit
+    )
+    within = Window.partitionBy("trip_id", BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in TIMELINE_ORDER])
+    numbered = staged.join(kept.select("trip_id", BUCKET, "_before"), on=["trip_id", BUCKET]).withColumn(
+        "seq", (F.col("_before") + F.row_number().over(within)).cast("int")
+    )
+    return numbered.filter(F.col("seq") <= limit).select("trip_id", "seq", *TIMELINE_ORDER)
+
+
 def pack_timeline(timeline: DataFrame) -> DataFrame:
     """Pack timeline rows into four aligned lists per trip.
 

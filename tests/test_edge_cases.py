@@ -93,3 +93,29 @@ def test_bad_parameters_raise(edge):
         rankings.high_rpm_driving(edge, limit=0)
     with pytest.raises(ValueError):
         timelines.trip_timeline(edge, limit=0)
+
+
+def test_timeline_beyond_the_window_limit_threshold(spark):
+    from collections import Counter
+
+    from fleetlens.plans import jobs
+
+    from .conftest import data_root
+
+    readings = jobs.readings(spark, f"{data_root()}/odd")
+    small = timelines.trip_timeline(readings, limit=900)
+    big = timelines.trip_timeline(readings, limit=1500)
+    assert Counter(map(tuple, big.filter("seq <= 900").collect())) == Counter(map(tuple, small.collect()))
+    longest = readings.groupBy("trip_id").count().filter("trip_id is not null").agg({"count": "max"}).first()[0]
+    assert big.groupBy("trip_id").count().agg({"count": "max"}).first()[0] == min(1500, longest)
+
+
+def test_bucketed_timeline_matches_reference_sql(spark):
+    from fleetlens.plans import jobs
+
+    from .conftest import data_root
+    from .oracle import assert_same
+
+    data_dir = f"{data_root()}/odd"
+    sql = timelines.TRIP_TIMELINE_SQL.replace("WHERE seq <= 500", "WHERE seq <= 1500")
+    assert_same(timelines.trip_timeline(jobs.readings(spark, data_dir), limit=1500), data_dir, sql)
