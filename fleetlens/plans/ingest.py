@@ -95,9 +95,8 @@ def landing_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     One aggregate over the lines counts both data lines and clean rows; only data
     lines of accepted files are parsed.
     """
-    status = lines.filter(F.col("line_no") == 1).select("file_name", header_ok("line").alias("header_ok"))
     is_data = (F.col("line_no") > 1) & (strip_line("line") != "")
-    marked = lines.join(status, on="file_name", how="left").withColumn("_data", is_data)
+    marked = with_header_status(lines).withColumn("_data", is_data)
     cells = split_cells(marked)
     row = F.struct(*[typed_cell(name, F.col(f"_cells.c{i}")).alias(name)
                      for i, (_, name, _) in enumerate(EXPORT_COLUMNS) if name in ("speed_kmh", "energy_consumption")])

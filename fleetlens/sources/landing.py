@@ -94,13 +94,43 @@ def split_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+# Up to this many files may be broadcast as "not accepted" to the lines.
+MAX_BROADCAST_REJECTED_FILES = 200_000
+
+
+def rejected_files(lines: DataFrame) -> DataFrame | None:
+    """Files whose lines must not be parsed: a bad header, or lines but no line 1.
+
+    Both are per-file tables built from hash aggregates with map-side combine.
+    Rejected files are normally few; their number is counted, and when it exceeds
+    ``MAX_BROADCAST_REJECTED_FILES`` the result is ``None`` and callers join the
+    full per-file status instead.
+    """
+    first = lines.filter(F.col("line_no") == 1)
+    bad_header = first.filter(~header_ok("line")).select("file_name")
+    headless = (
+        lines.select("file_name").distinct()
+        .join(first.select("file_name").distinct(), on="file_name", how="left_anti")
+    )
+    rejected = bad_header.unionByName(headless).distinct()
+    if rejected.limit(MAX_BROADCAST_REJECTED_FILES + 1).count() > MAX_BROADCAST_REJECTED_FILES:
+        return None
+    return rejected
+
+
 def with_header_status(lines: DataFrame) -> DataFrame:
     """Attach each file's ``header_ok`` to its lines.
 
-    The status comes from line 1, one row per file, joined back on the file name: a
-    hash join that the optimizer can broadcast when the file list is small, and
-    whose skew handling splits a very large file across tasks.
+    The few rejected files are broadcast to the lines, so the lines are not
+    shuffled for it; with too many rejected files to broadcast, the status of every
+    file (from its line 1) is joined on the file name instead.
     """
+    rejected = rejected_files(lines)
+    if rejected is not None:
+        marks = F.broadcast(rejected.withColumn("_rejected", F.lit(True)))
+        return lines.join(marks, on="file_name", how="left").withColumn(
+            "header_ok", F.col("_rejected").isNull()
+        ).drop("_rejected")
     status = lines.filter(F.col("line_no") == 1).select("file_name", header_ok("line").alias("header_ok"))
     return lines.join(status, on="file_name", how="inner")
 
