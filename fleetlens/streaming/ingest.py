@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.plans.files import hadoop_path
 from fleetlens.functions.columns import clean_sample
 from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS
 from fleetlens.sources.landing import header_ok, split_cells, strip_line, typed_cell
@@ -104,12 +105,6 @@ def clean_landed_rows(files: DataFrame) -> DataFrame:
     return landed_lines(files).filter(F.col("clean")).drop("accepted", "clean")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _batch_folder(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -143,20 +138,20 @@ def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
         names = [r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()]
         file_name = names[0] if len(names) == 1 else None
 
-    staged, fs = _fs(spark, staging)
+    staged, fs = hadoop_path(spark, staging)
     if clean_rows > 0:
         for status in fs.listStatus(staged):
             name = status.getPath().getName()
             if not name.startswith("part-"):
                 continue
             split = name.split("-")[1]
-            target, _ = _fs(spark, f"{table_path}/part-{_batch_folder(batch_id)}-{split}.snappy.parquet")
+            target, _ = hadoop_path(spark, f"{table_path}/part-{_batch_folder(batch_id)}-{split}.snappy.parquet")
             if not fs.exists(target):
                 fs.rename(status.getPath(), target)
     fs.delete(staged, True)
 
     entry = {"batch_id": batch_id, "file_name": file_name, "accepted": accepted, "clean_rows": clean_rows}
-    log_path, _ = _fs(spark, f"{table_path}/{LOG_DIR}/{_batch_folder(batch_id)}.json")
+    log_path, _ = hadoop_path(spark, f"{table_path}/{LOG_DIR}/{_batch_folder(batch_id)}.json")
     out = fs.create(log_path, True)
     out.write(bytearray(json.dumps(entry) + "\n", "utf-8"))
     out.close()
@@ -188,7 +183,7 @@ def landing_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     The file stream source admits files by modification time; names break ties.
     Listing reads file metadata only, as the stream source itself does.
     """
-    root, fs = _fs(spark, landing_dir)
+    root, fs = hadoop_path(spark, landing_dir)
     listed = sorted(
         (st.getModificationTime(), st.getPath().getName())
         for st in fs.listStatus(root)
