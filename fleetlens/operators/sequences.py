@@ -52,7 +52,7 @@ def bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket
     Keys with more than ``bucket_rows`` rows are few by construction (at most the
     row count divided by ``bucket_rows``); their number is checked before the small
     table of their widths is broadcast to the rows, so the data itself is not
-    shuffled for it.  Rows sharing one timestamp cannot be split, so a key is
+    shuffled for it (beyond ``MAX_REFINED_KEYS`` keys an ordinary join is used).  Rows sharing one timestamp cannot be split, so a key is
     spread over at most as many buckets as it has distinct timestamps.
     """
     stats = (
@@ -70,9 +70,10 @@ def bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket
     refined = widths.limit(MAX_REFINED_KEYS + 1).count()
     if refined == 0:
         return df.withColumn(BUCKET, time_bucket(ts_col, bucket_ms))
-    if refined > MAX_REFINED_KEYS:
-        raise ValueError(f"more than {MAX_REFINED_KEYS} dense keys; raise bucket_rows")
-    joined = df.join(F.broadcast(widths), on=keys, how="left")
+    # Few dense keys: broadcast their widths.  Many: an ordinary join, which
+    # shuffles the rows once more but gives the same buckets.
+    side = F.broadcast(widths) if refined <= MAX_REFINED_KEYS else widths
+    joined = df.join(side, on=keys, how="left")
     width = F.coalesce(F.col("_width"), F.lit(bucket_ms))
     return joined.withColumn(BUCKET, time_bucket(ts_col, width)).drop("_width")
 
