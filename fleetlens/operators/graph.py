@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from fleetlens.plans.workspace import ensure_checkpoint_dir
 
 
-def link_components(members: DataFrame, item: str, link: str, max_rounds: int = 100) -> DataFrame:
-    """One row per distinct non-NULL ``item``: ``component`` is the smallest item connected to it."""
+def link_components(members: DataFrame, item: str, link: str, max_rounds: int | None = None) -> DataFrame:
+    """One row per distinct non-NULL ``item``: ``component`` is the smallest item connected to it.
+
+    Runs until no label changes (at most the component diameter, in links, plus
+    one round); ``max_rounds`` optionally bounds it and raises when exceeded.
+    """
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     items = members.filter(F.col(item).isNotNull()).select(item).distinct()
     pairs = members.filter(F.col(item).isNotNull() & F.col(link).isNotNull()).select(item, link).distinct()
     pairs = pairs.checkpoint()
     labels = items.withColumn("component", F.col(item)).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         link_label = pairs.join(labels, on=item).groupBy(link).agg(F.min("component").alias("_l"))
         proposed = pairs.join(link_label, on=link).groupBy(item).agg(F.min("_l").alias("_p"))
         new = (
