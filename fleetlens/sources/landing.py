@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from fleetlens.schema import COLUMN_TYPES, EXPORT_COLUMNS, EXPORT_HEADER_LINE, ID_COLUMNS, TEXT_COLUMNS
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
 
 # Every cell is read as text first; types are applied by the strict rules below.
 _RAW_CELLS = ", ".join(f"c{i} string" for i in range(len(EXPORT_COLUMNS)))
@@ -58,15 +57,36 @@ def parse_number(cell: Column) -> Column:
     return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
 
 
+_NUMBER_PARTS = r"^([+-]?)([0-9]*)(?:[.]([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+
+
 def parse_whole(cell: Column) -> Column:
-    """A bigint from a whole number such as ``8`` or ``8.0``; NULL for fractions and junk."""
-    simple = F.regexp_extract(cell, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    exact = cell.try_cast("decimal(38,18)")
-    via_decimal = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-    return (
-        F.when(cell.rlike(WHOLE_PATTERN), simple)
-        .when(cell.rlike(NUMBER_PATTERN), via_decimal)
+    """A bigint from a whole number such as ``8``, ``8.0`` or ``8e3``; NULL for fractions and junk.
+
+    Works on the digits as written, so it is exact: the number is whole when every
+    digit that lands after the decimal point, once the exponent is applied, is 0.
+    """
+    sign = F.regexp_extract(cell, _NUMBER_PARTS, 1)
+    int_part = F.regexp_extract(cell, _NUMBER_PARTS, 2)
+    frac_part = F.regexp_extract(cell, _NUMBER_PARTS, 3)
+    exponent_text = F.regexp_extract(cell, _NUMBER_PARTS, 4)
+    # An exponent too large for an int stays NULL, so only an all-zero number survives it.
+    exponent = F.when(exponent_text == "", F.lit(0)).otherwise(exponent_text.try_cast("int"))
+    digits = F.concat(int_part, frac_part)
+    # The value is digits * 10^-scale.
+    scale = F.length(frac_part) - exponent
+    significant = F.regexp_replace(digits, "^0+", "")
+    n = F.length(digits)
+    kept = F.substring(digits, 1, F.greatest(n - scale, F.lit(0)))
+    magnitude = (
+        F.when(significant == "", F.lit("0"))
+        .when((scale <= 0) & (F.length(significant) - scale <= 19), F.concat(significant, F.repeat(F.lit("0"), -scale)))
+        .when(scale <= 0, F.lit(None))
+        .when(scale >= n, F.lit(None))
+        .when(F.substring(digits, n - scale + 1, scale).rlike("^0*$"), kept)
     )
+    whole = F.concat(sign, magnitude).try_cast("bigint")
+    return F.when(cell.rlike(NUMBER_PATTERN), whole)
 
 
 def typed_cell(name: str, cell: Column) -> Column:
