@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetlens.schema import COLUMN_TYPES, EXPORT_COLUMNS, EXPORT_HEADER_LINE, ID_COLUMNS, TEXT_COLUMNS
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
 
 # Every cell is read as text first; types are applied by the strict rules below.
 _RAW_CELLS = ", ".join(f"c{i} string" for i in range(len(EXPORT_COLUMNS)))
@@ -86,7 +87,10 @@ def parse_whole(cell: Column) -> Column:
         .when(F.substring(digits, n - scale + 1, scale).rlike("^0*$"), kept)
     )
     whole = F.concat(sign, magnitude).try_cast("bigint")
-    return F.when(cell.rlike(NUMBER_PATTERN), whole)
+    # Most cells are plain integers ("8", "8.0"): read those directly, and leave the
+    # digit-by-digit path to the other number forms.
+    plain = F.regexp_extract(cell, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    return F.when(cell.rlike(WHOLE_PATTERN), plain).when(cell.rlike(NUMBER_PATTERN), whole)
 
 
 def typed_cell(name: str, cell: Column) -> Column:
