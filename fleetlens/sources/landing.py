@@ -125,18 +125,17 @@ MAX_BROADCAST_REJECTED_FILES = 200_000
 def rejected_files(lines: DataFrame) -> DataFrame | None:
     """Files whose lines must not be parsed: a bad header, or lines but no line 1.
 
-    Both are per-file tables built from hash aggregates with map-side combine.
+    Both come from one per-file hash aggregate with map-side combine.
     Rejected files are normally few; their number is counted, and when it exceeds
     ``MAX_BROADCAST_REJECTED_FILES`` the result is ``None`` and callers join the
     full per-file status instead.
     """
-    first = lines.filter(F.col("line_no") == 1)
-    bad_header = first.filter(~header_ok("line")).select("file_name")
-    headless = (
-        lines.select("file_name").distinct()
-        .join(first.select("file_name").distinct(), on="file_name", how="left_anti")
+    first = F.col("line_no") == 1
+    per_file = lines.groupBy("file_name").agg(
+        F.max(first.cast("int")).alias("_has_first"),
+        F.max(F.when(first, (~header_ok("line")).cast("int"))).alias("_bad"),
     )
-    rejected = bad_header.unionByName(headless).distinct()
+    rejected = per_file.filter((F.col("_has_first") == 0) | (F.col("_bad") == 1)).select("file_name")
     if rejected.limit(MAX_BROADCAST_REJECTED_FILES + 1).count() > MAX_BROADCAST_REJECTED_FILES:
         return None
     return rejected
