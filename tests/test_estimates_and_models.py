@@ -140,3 +140,16 @@ def test_stop_clusters_match_grid_flood_fill(spark):
     df = samples(spark, rows)
     got = sorted((r.stops, r.cells, r.vehicles) for r in spatial.stop_location_clusters(df).collect())
     assert got == [(3, 1, 3), (10, 3, 4)]
+
+
+def test_repeated_rows_do_not_change_distinct_estimates(readings):
+    once = approx.approx_distinct_counts(readings).first()
+    twice = approx.approx_distinct_counts(readings.unionByName(readings)).first()
+    assert tuple(once) == tuple(twice)
+
+
+def test_energy_model_split_and_fit_are_repeatable(readings):
+    first = models.energy_consumption_model(readings).select("held_out", "predicted").collect()
+    second = models.energy_consumption_model(readings.repartition(5)).select("held_out", "predicted").collect()
+    assert sorted((r.held_out, round(r.predicted, 9)) for r in first) == sorted(
+        (r.held_out, round(r.predicted, 9)) for r in second)
