@@ -18,7 +18,6 @@ from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS, RAW_HEADERS, SAM
 from fleetlens.sources.landing import (
     cell_failures,
     csv_scan,
-    header_ok,
     header_text,
     parse_accepted,
     split_cells,
