@@ -70,8 +70,12 @@ def ingest_landing(lines: DataFrame, table_path: str, partition_by: list[str] |
 
 
 def read_processed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The processed table with its fixed schema (an empty folder reads as zero rows)."""
-    return spark.read.schema(SAMPLE_SCHEMA).parquet(table_path)
+    """The processed table with its fixed schema (an empty folder reads as zero rows).
+
+    Columns come back in canonical order also when the table is partitioned, where
+    Spark would otherwise list partition columns last.
+    """
+    return spark.read.schema(SAMPLE_SCHEMA).parquet(table_path).select(*CANONICAL_COLUMNS)
 
 
 def source_fallback(spark: SparkSession, table_path: str, readings_path: str) -> DataFrame:

@@ -109,3 +109,15 @@ def test_ingest_writes_quarantine_beside_the_table(spark, data_dir, tmp_path):
     rejected = spark.read.parquet(ingest.quarantine_path(table)).count()
     assert kept == ingest.batch_ingest(lines).count()
     assert kept + rejected == ingest.csv_scan(lines).count()
+
+
+def test_partitioned_append_keeps_rows(spark, data_dir, tmp_path):
+    from collections import Counter
+
+    rows = ingest.batch_ingest(jobs.landing_lines(spark, data_dir))
+    flat, by_vehicle = str(tmp_path / "flat"), str(tmp_path / "by_vehicle")
+    ingest.append_samples(rows, flat)
+    ingest.append_samples(rows, by_vehicle, partition_by=["veh_id"])
+    read = lambda path: Counter(tuple(r) for r in ingest.read_processed(spark, path).collect())
+    assert read(flat) == read(by_vehicle)
+    assert ingest.read_processed(spark, by_vehicle).filter("veh_id = 566").count() == rows.filter("veh_id = 566").count()
