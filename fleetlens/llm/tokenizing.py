@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
 
 import numpy as np
 
@@ -24,7 +25,8 @@ class WordTokenizer:
     """Ids under a tokenizer that drops white space, with the ids of recent words kept.
 
     Such a tokenizer never joins characters across white space, so a text's ids are those of its words
-    in a row.  At most `kept_words` words are held.
+    in a row.  Nor does it join letters or digits with the punctuation after them, and it lowers case, so
+    a new word is looked up again without either.  At most about `kept_words` words are held.
     """
 
     def __init__(self, definition: str, kept_words: int = 600_000) -> None:
@@ -39,6 +41,24 @@ class WordTokenizer:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of words, encoding only stems not met before."""
+        known = self._ids
+        if len(known) > self._kept_words:
+            known.clear()
+        parts: dict[str, tuple[str, str]] = {}
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if not stem[-1:].isalnum() or "<|" in word:  # a special token's text is one token
+                parts[word] = word, ""
+            else:  # up to this letter, lowering case commutes with the tokenizer's normal form
+                parts[word] = stem.lower() if max(stem) < "\u0130" else stem, word[len(stem) :]
+        new = list({part for pair in parts.values() for part in pair if part and part not in known})
+        known.update(zip(new, self._direct(new), strict=True))
+        known[""] = b""
+        for word, (stem, tail) in parts.items():
+            known[word] = known[stem] + known[tail]
+
     def encode(self, text: str | None) -> np.ndarray:
         """Unsigned 32-bit ids of a text; none for a missing one."""
         if not text:
@@ -50,10 +70,7 @@ class WordTokenizer:
         try:
             return np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
         except KeyError:
-            if len(known) > self._kept_words:
-                known.clear()
-            new = list({w for w in words if w not in known})
-            known.update(zip(new, self._direct(new), strict=True))
+            self._learn({w for w in words if w not in known} if len(known) <= self._kept_words else set(words))
             return np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
 
 
