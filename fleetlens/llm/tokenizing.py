@@ -49,7 +49,7 @@ class WordTokenizer:
         parts: dict[str, tuple[str, str]] = {}
         for word in words:
             stem = word.rstrip(string.punctuation)
-            if not stem[-1:].isalnum() or "<|" in word:  # a special token's text is one token
+            if not stem[-1:].lower()[-1:].isalnum() or "<|" in word:  # a special token's text is one token
                 parts[word] = word, ""
             else:  # up to this letter, lowering case commutes with the tokenizer's normal form
                 parts[word] = stem.lower() if max(stem) < "\u0130" else stem, word[len(stem) :]
