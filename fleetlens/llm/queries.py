@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, near_duplicates, packing, token_matrices, vector_search
+from fleetlens.llm import language, near_duplicates, packing, repeated_passages, token_matrices, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates, at a similarity of 0.8 over five-word shingles."""
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
