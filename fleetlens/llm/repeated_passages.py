@@ -214,8 +214,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float
     places = shared.groupBy("doc_id", "first_doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     gaps = F.zip_with(F.slice("at", 2, F.size("at")), F.slice("at", 1, F.size("at") - 1), lambda a, b: a - b)
     pairs = places.where(F.exists(gaps, lambda gap: gap <= MAX_GAP)).select("doc_id", "first_doc_id")
-    firsts_text = named.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
-    both = pairs.join(named, "doc_id").join(firsts_text, "first_doc_id")
+    # Both joins read the texts under the same names, so that Spark shuffles them once.
+    later = pairs.join(named, "doc_id").toDF("later_id", "doc_id", "later_text")
+    both = later.join(named, "doc_id").select("later_id", "later_text", "doc_id", "text")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, there = None, Seeded("")
@@ -237,8 +238,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float
         "doc_id long, start int, end int, words int, first_doc_id long, first_start int, first_end int, agreement double"
     )
     names = [column.split()[0] for column in schema.split(", ")]
-    columns = ["doc_id", "text", "first_doc_id", "first_text"]
-    return both.select(columns).mapInPandas(align, schema).distinct()
+    return both.toDF("doc_id", "text", "first_doc_id", "first_text").mapInPandas(align, schema).distinct()
 
 
 def _word_spans(text: str) -> list[tuple[int, int]]:
