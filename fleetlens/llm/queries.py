@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language, near_duplicates, packing, repeated_passages, token_matrices, vector_search
+from fleetlens.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    token_matrices,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +30,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated_documents(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; profiles are learned from the documents that are not held out."""
     docs = table(spark, folder, "documents").select(
