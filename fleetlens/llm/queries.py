@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fleetlens.llm import (
     decontamination,
     language,
+    language_model,
     near_duplicates,
     packing,
+    quality,
     repeated_passages,
     token_matrices,
+    toxicity,
     vector_search,
 )
 
@@ -30,6 +33,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model; a seventh of them is held out from learning."""
+    held_out = (language.text_crc() % 7 == 2).alias("held_out")
+    return language_model.score_documents(table(spark, folder, "documents").select("doc_id", "text", held_out))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a third of them is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", (language.text_crc() % 3 == 1).alias("held_out"), "text")
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(docs, labels, learn="not held_out")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", (language.text_crc() % 5 == 0).alias("held_out"), "text")
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.learn_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).drop("text")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, also with other numbers, names or units."""
     return decontamination.contaminated_documents(
