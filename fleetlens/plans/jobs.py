@@ -160,7 +160,7 @@ def trip_elevation_gain(spark, data_dir):
 
 def speeding_events(spark, data_dir):
     """Vehicle-trip-day groups ranked by samples strictly above ``threshold`` km/h."""
-    return rankings.speeding_events(readings(spark, data_dir))
+    return rankings.speeding_events(readings(spark, data_dir, F.col("speed_kmh") > 80.0), threshold=80.0)
 
 
 def speeding_events_filtered(spark, data_dir):
@@ -173,7 +173,7 @@ def speeding_events_filtered(spark, data_dir):
 
 def high_rpm_driving(spark, data_dir):
     """Vehicle-trips ranked by moving samples with engine RPM strictly above the threshold."""
-    return rankings.high_rpm_driving(readings(spark, data_dir))
+    return rankings.high_rpm_driving(readings(spark, data_dir, F.col("engine_rpm") > 3500.0), rpm_threshold=3500.0)
 
 
 def high_rpm_driving_filtered(spark, data_dir):

@@ -118,44 +118,15 @@ def split_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many files may be broadcast as "not accepted" to the lines.
-MAX_BROADCAST_REJECTED_FILES = 200_000
-
-
-def rejected_files(lines: DataFrame) -> DataFrame | None:
-    """Files whose lines must not be parsed: a bad header, or lines but no line 1.
-
-    Both come from one per-file hash aggregate with map-side combine.
-    Rejected files are normally few; their number is counted, and when it exceeds
-    ``MAX_BROADCAST_REJECTED_FILES`` the result is ``None`` and callers join the
-    full per-file status instead.
-    """
-    first = F.col("line_no") == 1
-    per_file = lines.groupBy("file_name").agg(
-        F.max(first.cast("int")).alias("_has_first"),
-        F.max(F.when(first, (~header_ok("line")).cast("int"))).alias("_bad"),
-    )
-    rejected = per_file.filter((F.col("_has_first") == 0) | (F.col("_bad") == 1)).select("file_name")
-    if rejected.limit(MAX_BROADCAST_REJECTED_FILES + 1).count() > MAX_BROADCAST_REJECTED_FILES:
-        return None
-    return rejected
-
-
 def with_header_status(lines: DataFrame) -> DataFrame:
-    """Attach each file's ``header_ok`` to its lines.
+    """Attach each file's ``header_ok`` to its lines; a file without a line 1 is not accepted.
 
-    The few rejected files are broadcast to the lines, so the lines are not
-    shuffled for it; with too many rejected files to broadcast, the status of every
-    file (from its line 1) is joined on the file name instead.
+    Only the files' first lines are read for it.
     """
-    rejected = rejected_files(lines)
-    if rejected is not None:
-        marks = F.broadcast(rejected.withColumn("_rejected", F.lit(True)))
-        return lines.join(marks, on="file_name", how="left").withColumn(
-            "header_ok", F.col("_rejected").isNull()
-        ).drop("_rejected")
-    status = lines.filter(F.col("line_no") == 1).select("file_name", header_ok("line").alias("header_ok"))
-    return lines.join(status, on="file_name", how="inner")
+    status = lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.bool_and(header_ok("line")).alias("header_ok"))
+    return lines.join(status, on="file_name", how="left").withColumn(
+        "header_ok", F.coalesce("header_ok", F.lit(False))
+    )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

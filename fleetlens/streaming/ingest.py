@@ -109,8 +109,8 @@ def _batch_folder(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
-    """Append one micro-batch of landed files to the table, exactly once; returns its log entry.
+def _stage_batch(files: DataFrame, batch_id: int, table_path: str) -> tuple[dict, str]:
+    """Write a micro-batch's clean rows to a folder of their own; its log entry and that folder.
 
     The clean-row count, the header check result and the file name are observed during
     the write itself.
@@ -137,20 +137,59 @@ def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
         # No line was read: the batch's files are empty; list their names (no content is read).
         names = [r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()]
         file_name = names[0] if len(names) == 1 else None
+    entry = {"batch_id": batch_id, "file_name": file_name, "accepted": accepted, "clean_rows": clean_rows}
+    return entry, staging
+
+
+def _write_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Write a small file that readers see whole or not at all."""
+    target, fs = hadoop_path(spark, path)
+    partial, _ = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, True)
+    out.write(bytearray(json.dumps(value) + "\n", "utf-8"))
+    out.close()
+    if not fs.rename(partial, target) and not fs.exists(target):
+        raise OSError(f"cannot write {path}")
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    source, fs = hadoop_path(spark, path)
+    stream = fs.open(source)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
 
-    staged, fs = hadoop_path(spark, staging)
-    if clean_rows > 0:
+def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
+    """Append one micro-batch of landed files to the table, exactly once; returns its log entry.
+
+    The rows are staged first.  A commit record then names the staged folder, and every staged file
+    moves into the table under its own name.  A repeated batch finds the record and moves what an
+    interrupted attempt left behind, instead of staging the rows again; so it does not matter how many
+    files a split writes, or whether a repetition would divide the rows differently.  A table belongs
+    to one stream, whose batch numbers name the records.
+    """
+    spark = files.sparkSession
+    record = f"{table_path}/{STAGING_DIR}/{_batch_folder(batch_id)}.json"
+    record_path, fs = hadoop_path(spark, record)
+    fresh = not fs.exists(record_path)
+    if fresh:
+        entry, staging = _stage_batch(files, batch_id, table_path)
+        _write_json(spark, record, entry | {"staging": staging})
+    else:
+        entry = _read_json(spark, record)
+        staging = entry.pop("staging")
+    staged, _ = hadoop_path(spark, staging)
+    if entry["clean_rows"] and fs.exists(staged):
         for status in fs.listStatus(staged):
             name = status.getPath().getName()
-            if not name.startswith("part-"):
-                continue
-            split = name.split("-")[1]
-            target, _ = hadoop_path(spark, f"{table_path}/part-{_batch_folder(batch_id)}-{split}.snappy.parquet")
-            if not fs.exists(target):
-                fs.rename(status.getPath(), target)
-    fs.delete(staged, True)
-
-    entry = {"batch_id": batch_id, "file_name": file_name, "accepted": accepted, "clean_rows": clean_rows}
+            if name.startswith("part-"):
+                target, _ = hadoop_path(spark, f"{table_path}/part-{_batch_folder(batch_id)}-{name[5:]}")
+                if not fs.rename(status.getPath(), target):
+                    raise OSError(f"cannot move {status.getPath()} to {target}")
+    if fresh:
+        fs.delete(staged, True)
     log_path, _ = hadoop_path(spark, f"{table_path}/{LOG_DIR}/{_batch_folder(batch_id)}.json")
     out = fs.create(log_path, True)
     out.write(bytearray(json.dumps(entry) + "\n", "utf-8"))

@@ -97,3 +97,31 @@ def test_running_totals_with_snapshots(spark, folders):
     assert os.path.isdir(f"{folders}/run/snapshots/batch-000000000003")
     with_snapshots = state.current_totals(spark, f"{folders}/run", ["veh_id", "trip_id"])
     assert sorted(tuple(r)[:4] for r in with_snapshots.collect()) == [(1, 10, 90.0, 1), (2, 20, 85.0, 1)]
+
+
+def test_every_staged_file_reaches_the_table(spark, folders):
+    landing, table, ckpt = f"{folders}/landing", f"{folders}/table", f"{folders}/ckpt"
+    write_files(landing, [("big.csv", [EXPORT_HEADER_LINE, *(line(1, 10, 100 * i, 50) for i in range(25))])], 1_000_000)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    try:
+        run(ingest.start_ingest(spark, landing, table, ckpt, available_now=True))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert batch.read_processed(spark, table).count() == 25
+
+
+def test_a_repeated_batch_finishes_an_interrupted_commit(spark, folders, monkeypatch):
+    landing, table = f"{folders}/landing", f"{folders}/table"
+    write_files(landing, [("big.csv", [EXPORT_HEADER_LINE, *(line(1, 10, 100 * i, 50) for i in range(25))])], 1_000_000)
+    files = spark.read.format("binaryFile").load(landing)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    try:
+        entry, staging = ingest._stage_batch(files, 0, table)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    ingest._write_json(spark, f"{table}/{ingest.STAGING_DIR}/{ingest._batch_folder(0)}.json", entry | {"staging": staging})
+    first = min(name for name in os.listdir(staging) if name.startswith("part-"))
+    os.rename(f"{staging}/{first}", f"{table}/part-{ingest._batch_folder(0)}-{first[5:]}")
+    assert ingest.write_batch(files, 0, table) == entry  # divided into one file, were it staged again
+    assert ingest.write_batch(files, 0, table) == entry
+    assert batch.read_processed(spark, table).count() == 25
