@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import AIR_FUEL_RATIO, FUEL_DENSITY_G_PER_L
+from fleetlens.operators.sequences import BUCKET, sequence_context
 
 
 # --- Fuel-rate calibration ----------------------------------------------------------------
@@ -77,15 +78,25 @@ def holdout_flag(fraction: float = 0.2) -> Column:
     return bucket < F.lit(int(fraction * 1000))
 
 
-def _solve_least_squares(rows: DataFrame, features: list[str], label: str, ridge: float) -> np.ndarray:
-    """Coefficients (intercept first) from the normal equations, built with one aggregate."""
-    cols = ["_one"] + features
-    x = rows.withColumn("_one", F.lit(1.0))
-    aggs = [F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}")
-            for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    aggs += [F.sum(F.col(a) * F.col(label)).alias(f"xy_{i}") for i, a in enumerate(cols)]
-    stats = x.agg(*aggs).first()
-    n = len(cols)
+def with_elapsed_seconds(df: DataFrame) -> DataFrame:
+    """Each row with ``elapsed_s``, the seconds since the last earlier timestamp of its vehicle-trip.
+
+    Rows sharing a timestamp, such as repeated rows, get the same value.  It is NULL on a
+    trip's first timestamp and where the vehicle, trip or timestamp is missing.
+    """
+    keys = ["veh_id", "trip_id"]
+    rows = sequence_context(df, keys, ["timestamp_ms"], previous=["timestamp_ms"])
+    # Only the first row of a timestamp follows an earlier one; the others take its value.
+    # They share its bucket, so the data keeps its partitioning.
+    earlier = F.when(F.col("prev_timestamp_ms") < F.col("timestamp_ms"), F.col("prev_timestamp_ms"))
+    same_time = Window.partitionBy(*keys, BUCKET, "timestamp_ms")
+    known = F.col("veh_id").isNotNull() & F.col("trip_id").isNotNull()
+    elapsed = F.when(known, (F.col("timestamp_ms") - F.max(earlier).over(same_time)) / 1000.0)
+    return rows.withColumn("elapsed_s", elapsed).drop("prev_timestamp_ms", BUCKET)
+
+
+def _solve_least_squares(stats: Row, n: int, ridge: float) -> np.ndarray:
+    """Coefficients from the sums ``xx_i_j`` and ``xy_i`` of the normal equations over ``n`` features."""
     xtx = np.zeros((n, n))
     xty = np.zeros(n)
     for i in range(n):
@@ -100,36 +111,44 @@ def _solve_least_squares(rows: DataFrame, features: list[str], label: str, ridge
 
 
 def energy_consumption_model(df: DataFrame, holdout: float = 0.2, ridge: float = 1e-9) -> DataFrame:
-    """A linear model of a sample's energy consumption from speed, climb, auxiliaries and temperature.
-
-    Features: speed and its square and cube (rolling and air resistance), gradient
-    times speed (climbing), air-conditioning and heater power, and the distance of
-    the outside temperature from 20 °C.  Rows need an energy reading, speed and
-    gradient.  About ``holdout`` of the rows, chosen by hashing, are held out from
-    training.  Returns every usable row with its prediction, residual and split, so
-    accuracy on the held-out rows can be measured.
+    """A model of a sample's energy consumption from speed, climb, auxiliaries and temperature.
+
+    A sample's reading is the energy used since the previous sample, so the model
+    predicts power and multiplies it by the time since then.  Power is linear in speed
+    and its square and cube (rolling and air resistance), gradient times speed
+    (climbing), air-conditioning and heater power, and the distance of the outside
+    temperature from 20 °C.  A trip's first sample has no previous one and counts the
+    fleet's median interval.
+
+    Rows need an energy reading, speed and gradient.  About ``holdout`` of the rows,
+    chosen by hashing, are held out from training.  Returns every usable row with its
+    prediction, residual and split, so accuracy on the held-out rows can be measured.
     """
-    base = df.filter(
+    ids = ["veh_id", "trip_id", "timestamp_ms"]
+    inputs = ["day_num", "energy_consumption", "speed_kmh", "gradient", "ac_power_kw", "ac_power_w",
+              "heater_power_w", "outside_air_temp_c"]
+    base = with_elapsed_seconds(df.select(*ids, *inputs)).filter(
         F.col("energy_consumption").isNotNull() & F.col("speed_kmh").isNotNull() & F.col("gradient").isNotNull()
     )
-    features = energy_features()
-    feats = base.withColumns(features).withColumn(
-        "temp_dev", F.coalesce(F.col("temp_dev"), F.lit(0.0))
+    power = [F.lit(1.0), *(F.coalesce(c, F.lit(0.0)) for c in energy_features().values())]
+    rows = base.select(
+        *ids, "energy_consumption", "elapsed_s", holdout_flag(holdout).alias("held_out"),
+        *[c.alias(f"f_{i}") for i, c in enumerate(power)],
     )
-    feats = feats.withColumn("held_out", holdout_flag(holdout))
-    names = list(features)
-    beta = _solve_least_squares(feats.filter(~F.col("held_out")), names, "energy_consumption", ridge)
-    prediction = F.lit(float(beta[0]))
-    for coef, name in zip(beta[1:], names):
-        prediction = prediction + F.lit(float(coef)) * F.col(name)
-    return feats.select(
-        "veh_id",
-        "trip_id",
-        "timestamp_ms",
-        "energy_consumption",
-        prediction.alias("predicted"),
-        (F.col("energy_consumption") - prediction).alias("residual"),
-        "held_out",
+    n = len(power)
+    x = [F.col(f"f_{i}") * F.col("elapsed_s") for i in range(n)]
+    stats = rows.filter(~F.col("held_out") & F.col("elapsed_s").isNotNull()).agg(
+        F.percentile_approx("elapsed_s", 0.5).alias("median_s"),
+        *[F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i in range(n) for j in range(i, n)],
+        *[F.sum(x[i] * F.col("energy_consumption")).alias(f"xy_{i}") for i in range(n)],
+    ).first()
+    beta = _solve_least_squares(stats, n, ridge)
+    elapsed = F.coalesce("elapsed_s", F.lit(float(stats["median_s"] or 0.0)))
+    total = sum((F.lit(float(b)) * F.col(f"f_{i}") for i, b in enumerate(beta)), F.lit(0.0))
+    scored = rows.withColumn("predicted", total * elapsed)
+    return scored.select(
+        *ids, "energy_consumption", "predicted",
+        (F.col("energy_consumption") - F.col("predicted")).alias("residual"), "held_out",
     )
 
 
@@ -152,37 +171,51 @@ def _chi2_quantile(p: float, k: int) -> float:
     return k * (1 - 2 / (9 * k) + z * math.sqrt(2 / (9 * k))) ** 3
 
 
+def _pooled(groups: list[Row], chosen: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean vector and covariance matrix of the chosen readings over groups that all have them."""
+    n = np.array([g["n"] for g in groups], dtype=float)
+    means = np.array([[g[f"m_{i}"] for i in chosen] for g in groups])
+    mean = n @ means / n.sum()
+    cov = np.zeros((len(chosen), len(chosen)))
+    for size, m, g in zip(n, means, groups):
+        within = np.array([[g[f"c_{min(i, j)}_{max(i, j)}"] for j in chosen] for i in chosen])
+        cov += size * (within + np.outer(m - mean, m - mean))
+    return mean, cov / n.sum()
+
+
 def sample_anomaly_model(df: DataFrame, features: list[str] = ANOMALY_FEATURES, p: float = 0.999) -> DataFrame:
     """Score how unusual each sample's combination of readings is (squared Mahalanobis distance).
 
-    The fleet's mean vector and covariance matrix of ``features`` are learned with
-    one aggregate; the inverse covariance turns into a quadratic-form column
-    expression, so scoring runs inside code generation.  ``is_anomaly`` marks scores
-    above the ``p`` quantile of a chi-square distribution with one degree of
-    freedom per feature, the score's distribution for normally distributed
-    readings.  Rows missing any feature are not scored.
+    A sample is scored on the readings that it has: an electric vehicle, for example,
+    has no engine readings.  For every set of available readings, their mean vector and
+    covariance matrix come from all samples that have at least these.  One aggregate
+    learns them, with a row per set; the inverse covariances become a quadratic-form
+    column expression, so scoring runs inside code generation.  ``is_anomaly`` marks
+    scores above the ``p`` quantile of a chi-square distribution with one degree of
+    freedom per reading, the score's distribution for normally distributed readings.
+    Every input row is returned; one without any of the readings has a NULL score and
+    a NULL ``is_anomaly``.
     """
-    rows = df.dropna(subset=list(features))
     k = len(features)
-    aggs = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)]
-    aggs += [F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(features)
-             for j, b in enumerate(features) if j >= i]
-    stats = rows.agg(*aggs).first()
-    mean = np.array([stats[f"m_{i}"] or 0.0 for i in range(k)])
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = stats[f"c_{i}_{j}"] or 0.0
-    precision = np.linalg.pinv(cov)
-    centred = [F.col(f) - F.lit(float(mean[i])) for i, f in enumerate(features)]
-    score = F.lit(0.0)
-    for i in range(k):
-        for j in range(k):
-            if precision[i, j] != 0.0:
-                score = score + F.lit(float(precision[i, j])) * centred[i] * centred[j]
-    cutoff = _chi2_quantile(p, k)
-    return rows.select(
-        "veh_id", "trip_id", "timestamp_ms", *features,
-        score.alias("score"),
-        (score > F.lit(cutoff)).alias("is_anomaly"),
-    )
+    available = sum((F.when(F.col(f).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                     for i, f in enumerate(features)), F.lit(0))
+    rows = df.select("veh_id", "trip_id", "timestamp_ms", *features, available.alias("_available"))
+    groups = rows.groupBy("_available").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)],
+        *[F.covar_pop(features[i], features[j]).alias(f"c_{i}_{j}") for i in range(k) for j in range(i, k)],
+    ).collect()  # at most 2 ** k rows
+    score = F.lit(None).cast("double")
+    cutoff = F.lit(None).cast("double")
+    for have in sorted(g["_available"] for g in groups if g["_available"]):
+        chosen = [i for i in range(k) if have >> i & 1]
+        mean, cov = _pooled([g for g in groups if g["_available"] & have == have], chosen)
+        precision = np.linalg.pinv(cov)
+        centred = [F.col(features[i]) - F.lit(float(m)) for i, m in zip(chosen, mean)]
+        distance = sum((F.lit(float(precision[i, j])) * a * b
+                        for i, a in enumerate(centred) for j, b in enumerate(centred)), F.lit(0.0))
+        matches = F.col("_available") == have
+        score = F.when(matches, distance).otherwise(score)
+        cutoff = F.when(matches, F.lit(_chi2_quantile(p, len(chosen)))).otherwise(cutoff)
+    scored = rows.withColumn("score", score).withColumn("is_anomaly", F.col("score") > cutoff)
+    return scored.drop("_available")

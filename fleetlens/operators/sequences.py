@@ -28,9 +28,6 @@ DEFAULT_BUCKET_MS = 600_000  # ten minutes of samples per bucket
 # A key with more rows than this gets buckets narrower than bucket_ms, sized to
 # hold about this many rows each.
 DEFAULT_BUCKET_ROWS = 2_000_000
-# At most this many keys are refined; with the row threshold above that bound
-# covers any key holding a noticeable share of the data.
-MAX_REFINED_KEYS = 100_000
 _NULL_BUCKET = -(2**63)
 
 BUCKET = "_seq_bucket"
@@ -48,12 +45,12 @@ def time_bucket(ts_col: str, bucket_ms: int | Column) -> Column:
 def bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket_rows: int) -> DataFrame:
     """``df`` with its time bucket; keys too dense for ``bucket_ms`` get a narrower width.
 
-    Per-key row counts and time spans come from a map-side-combined aggregate.
-    Keys with more than ``bucket_rows`` rows are few by construction (at most the
-    row count divided by ``bucket_rows``); their number is checked before the small
-    table of their widths is broadcast to the rows, so the data itself is not
-    shuffled for it (beyond ``MAX_REFINED_KEYS`` keys an ordinary join is used).  Rows sharing one timestamp cannot be split, so a key is
-    spread over at most as many buckets as it has distinct timestamps.
+    Per-key row counts and time spans come from a map-side-combined aggregate.  Only
+    keys with more than ``bucket_rows`` rows have a width of their own, at most one for
+    every ``bucket_rows`` rows of the table: half a million, a few megabytes, for a
+    trillion samples.  So their widths are broadcast and the data is not shuffled for
+    them.  Rows sharing one timestamp cannot be split, so a key is spread over at most
+    as many buckets as it has distinct timestamps.
     """
     stats = (
         df.filter(F.col(ts_col).isNotNull())
@@ -62,18 +59,9 @@ def bucketed(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int, bucket
         .filter(F.col("_n") > bucket_rows)
     )
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    widths = stats.select(
-        *keys,
-        F.greatest(F.lit(1), F.least(F.lit(bucket_ms), F.floor(span * bucket_rows / F.col("_n")))).cast(
-            "bigint").alias("_width"),
-    )
-    refined = widths.limit(MAX_REFINED_KEYS + 1).count()
-    if refined == 0:
-        return df.withColumn(BUCKET, time_bucket(ts_col, bucket_ms))
-    # Few dense keys: broadcast their widths.  Many: an ordinary join, which
-    # shuffles the rows once more but gives the same buckets.
-    side = F.broadcast(widths) if refined <= MAX_REFINED_KEYS else widths
-    joined = df.join(side, on=keys, how="left")
+    narrower = F.least(F.lit(bucket_ms), F.floor(span * bucket_rows / F.col("_n")))
+    widths = stats.select(*keys, F.greatest(F.lit(1), narrower).cast("bigint").alias("_width"))
+    joined = df.join(F.broadcast(widths), on=keys, how="left")
     width = F.coalesce(F.col("_width"), F.lit(bucket_ms))
     return joined.withColumn(BUCKET, time_bucket(ts_col, width)).drop("_width")
 

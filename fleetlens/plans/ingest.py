@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.columns import clean_sample, count_where, rejection_reason, round_half_up
+from fleetlens.plans.workspace import ensure_checkpoint_dir
 from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS, RAW_HEADERS, SAMPLE_SCHEMA
 from fleetlens.sources.landing import (
     cell_failures,
@@ -28,10 +29,6 @@ from fleetlens.sources.landing import (
 from fleetlens.sources.readings import normalise_missing
 
 
-# Up to this many file names are broadcast to the landed lines.
-MAX_BROADCAST_FILES = 200_000
-
-
 def cleaned_landing_rows(lines: DataFrame) -> DataFrame:
     """Cleaned rows of accepted files, still carrying ``file_name`` and ``line_no``."""
     return csv_scan(lines).filter(clean_sample())
@@ -185,6 +182,7 @@ def duplicate_landing_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     then checked line by line against the earliest of them, so a hash collision
     cannot produce a false match.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     prints = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max("line_no").alias("_last"),
@@ -201,14 +199,11 @@ def duplicate_landing_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).filter(F.col("copies") > 1)
     ranked = prints.join(groups, on=content).filter(F.col("file_name") != F.col("original_file"))
     # Exact check: every line of the candidate equals the original's line at that number.
-    # Re-uploads are normally few: when their count allows, their file names are
-    # broadcast, so only their lines and their originals' lines leave the scan.
-    cand = ranked.select("file_name", "original_file", "n_lines", "copies")
-    few = cand.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
-    pairs = F.broadcast(cand.select("file_name", "original_file")) if few else cand.select("file_name", "original_file")
+    # The candidates feed three joins; writing them once keeps all files from being
+    # fingerprinted for each.
+    cand = ranked.select("file_name", "original_file", "n_lines", "copies").checkpoint()
     originals = cand.select(F.col("original_file").alias("file_name")).distinct()
-    originals = F.broadcast(originals) if few else originals
-    cand_lines = lines.join(pairs, on="file_name")
+    cand_lines = lines.join(cand.select("file_name", "original_file"), on="file_name")
     orig_lines = lines.join(originals, on="file_name", how="left_semi").select(
         F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("_orig_line")
     )

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import approx, graph, models, summaries
+from fleetlens.operators import approx, graph, models, spatial, summaries
 from fleetlens.plans import jobs
+from fleetlens.sources.readings import read_samples
 
 from .conftest import data_root
 from .rows import samples
@@ -105,12 +106,23 @@ def test_fuel_rate_calibration_matches_numpy(spark):
     assert got.ratio == pytest.approx(k / (3600 / 14.7 / 740), rel=1e-9)
 
 
-def test_energy_model_beats_the_mean_on_held_out_rows(readings):
-    out = models.energy_consumption_model(readings).toPandas()
-    train, test = out[~out.held_out], out[out.held_out]
-    assert len(test) > 0 and len(train) > len(test)
-    baseline = ((test.energy_consumption - train.energy_consumption.mean()) ** 2).mean()
-    assert (test.residual ** 2).mean() < baseline
+def test_energy_model_explains_held_out_rows(spark):
+    readings = read_samples(spark, f"{data_root()}/sf0.1/readings.parquet")
+    out = models.energy_consumption_model(readings)
+    usable = readings.dropna(subset=["energy_consumption", "speed_kmh", "gradient"]).count()
+    test = out.filter("held_out").agg(F.count("*").alias("n"), F.sum(F.col("residual") ** 2).alias("sse"),
+                                      F.var_pop("energy_consumption").alias("var")).first()
+    assert out.filter("predicted IS NOT NULL").count() == usable
+    assert 0.1 * usable < test.n < 0.3 * usable
+    assert 1 - test.sse / (test.n * test["var"]) >= 0.9
+
+
+def test_elapsed_time_skips_repeated_rows_and_crosses_buckets(spark):
+    rows = [(1, 1, 0), (1, 1, 0), (1, 1, 599_900), (1, 1, 600_100), (1, 1, 600_100), (2, 1, 50), (None, 1, 5), (1, 1, None)]
+    got = models.with_elapsed_seconds(spark.createDataFrame(rows, "veh_id long, trip_id long, timestamp_ms long"))
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, [
+        (1, 1, 0, None), (1, 1, 0, None), (1, 1, 599_900, 599.9), (1, 1, 600_100, 0.2), (1, 1, 600_100, 0.2),
+        (2, 1, 50, None), (None, 1, 5, None), (1, 1, None, None)]))
 
 
 def test_anomaly_model_flags_implausible_rows(spark, readings):
@@ -125,21 +137,52 @@ def test_anomaly_model_flags_implausible_rows(spark, readings):
     assert (flagged.score.min() > scored[scored.veh_id >= 0].score.quantile(0.99))
 
 
-def test_stop_clusters_match_grid_flood_fill(spark):
-    # Made-up stops: a depot of three adjacent busy cells, a lone busy cell, and quiet cells.
-    from fleetlens.operators import spatial
-
-    spots = [(42.1001, -83.1001)] * 3 + [(42.1012, -83.1001)] * 3 + [(42.1023, -83.1011)] * 4 \
-        + [(42.2005, -83.3005)] * 3 + [(42.3005, -83.4005)] * 2
+def test_anomaly_model_scores_samples_without_engine_readings(spark):
+    # Made-up samples: an electric vehicle that reports its speed only, once implausibly high, and a silent logger.
+    rng = np.random.default_rng(3)
+    rows = [(1, 1, i, float(s), 1000.0 + 30 * s, 5.0 + s / 4, 40.0) for i, s in enumerate(rng.normal(60, 10, 300).tolist())]
+    rows += [(2, 1, i, float(s), None, None, None) for i, s in enumerate(rng.normal(60, 10, 50).tolist())]
+    rows += [(2, 2, 0, 400.0, None, None, None), (3, 1, 0, None, None, None, None)]
+    df = spark.createDataFrame(rows, "veh_id long, trip_id long, timestamp_ms long, speed_kmh double, "
+                                     "engine_rpm double, maf_g_sec double, absolute_load_pct double")
+    got = models.sample_anomaly_model(df).collect()
+    assert len(got) == len(rows)
+    speed = np.array([r[3] for r in rows if r[3] is not None])
+    for r in got:
+        if r.veh_id == 2:
+            assert r.score == pytest.approx((r.speed_kmh - speed.mean()) ** 2 / speed.var(), rel=1e-6)
+            assert r.is_anomaly == (r.trip_id == 2)
+        if r.veh_id == 3:
+            assert r.score is None and r.is_anomaly is None
+
+
+@pytest.mark.parametrize("days", [6, 12])
+def test_parking_clusters_find_the_depot_only(spark, days):
+    # Made-up trips of two vehicles: every day from one depot over a busy traffic light to a new customer.
+    rows = []
+    for day in range(1, days + 1):
+        for veh in (1, 2):
+            trip = 100 * veh + day
+            depot = (42.1001 + 0.001 * (day % 2), -83.1001)
+            customer = (42.5 + 0.01 * day, -83.5 - 0.01 * veh)
+            path = [(0.0, 0.0), depot, (42.3005, -83.3005), (42.3005, -83.3005), (42.31, -83.31), customer]
+            speeds = [10.0, 10.0, 0.0, 0.0, 50.0, 10.0]
+            rows += [(day + 0.3, veh, trip, i * 30_000, lat, lon, v, 1.0, 900.0, 0.1)
+                     for i, ((lat, lon), v) in enumerate(zip(path, speeds))]
+    got = spatial.stop_location_clusters(samples(spark, rows)).collect()
+    assert [(r.visits, r.vehicles, r.days, r.cells) for r in got] == [(2 * days, 2, days, 2)]
+    assert got[0].center_latitude == pytest.approx(42.1006) and got[0].center_longitude == pytest.approx(-83.1001)
+
+
+def test_long_stops_within_a_trip_are_parking(spark):
+    # Made-up deliveries: each trip stands for 20 minutes at the same yard and ends elsewhere.
     rows = []
-    for i, (lat, lon) in enumerate(spots):
-        trip = 100 + i
-        rows += [(1.0, i % 4, trip, 0, lat, lon, 0.0, 1.0, 800.0, 0.1),
-                 (1.0, i % 4, trip, 1000, lat, lon, 0.0, 1.0, 800.0, 0.1),
-                 (1.0, i % 4, trip, 2000, lat + 0.01, lon, 30.0, 1.0, 900.0, 0.1)]
-    df = samples(spark, rows)
-    got = sorted((r.stops, r.cells, r.vehicles) for r in spatial.stop_location_clusters(df).collect())
-    assert got == [(3, 1, 3), (10, 3, 4)]
+    for day in range(1, 5):
+        spots = [(41.0 + day, 80.0, 0, 50.0), (42.0005, -83.0005, 60_000, 0.0), (42.0005, -83.0005, 1_260_000, 0.0),
+                 (43.0 + day, 81.0, 1_300_000, 50.0)]
+        rows += [(float(day), 1, day, ts, lat, lon, v, 1.0, 900.0, 0.1) for lat, lon, ts, v in spots]
+    got = spatial.stop_location_clusters(samples(spark, rows)).collect()
+    assert [(r.visits, r.cells) for r in got] == [(4, 1)]
 
 
 def test_repeated_rows_do_not_change_distinct_estimates(readings):
