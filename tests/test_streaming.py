@@ -89,6 +89,24 @@ def test_upsert_and_running_totals(spark, folders):
     assert [s[:3] for s in summary] == [(1, 1, 90.0), (2, 1, 85.0)]
 
 
+def test_position_table_writes_changed_vehicles_only(spark, folders):
+    landing, table = f"{folders}/landing", f"{folders}/pos"
+    trips = [(1, 10, 300), (2, 20, 100), (1, 11, 200), (2, 21, 400)]
+    write_files(landing, [(f"f{i}.csv", [EXPORT_HEADER_LINE, line(veh, trip, ts, 50)])
+                          for i, (veh, trip, ts) in enumerate(trips)], 1_000_000)
+    run(state.start_last_position_upsert(spark, landing, table, f"{folders}/ck", available_now=True, snapshot_every=3))
+
+    def current():
+        return sorted((r.veh_id, r.timestamp) for r in state.read_last_positions(spark, table).collect())
+
+    assert current() == [(1, 300), (2, 400)]
+    assert [spark.read.parquet(f"{table}/changes/batch-{i:012d}").count() for i in range(4)] == [1] * 4
+    assert spark.read.parquet(f"{table}/snapshots/batch-000000000002").count() == 2
+    # The same files on a new checkpoint repeat every micro-batch.
+    run(state.start_last_position_upsert(spark, landing, table, f"{folders}/ck2", available_now=True, snapshot_every=3))
+    assert current() == [(1, 300), (2, 400)]
+
+
 def test_running_totals_with_snapshots(spark, folders):
     landing = f"{folders}/landing"
     write_files(landing, FILES, 1_000_000)
