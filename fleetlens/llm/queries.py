@@ -50,7 +50,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of them is held out from learning."""
     docs = table(spark, folder, "documents").select("doc_id", (language.text_crc() % 5 == 0).alias("held_out"), "text")
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.learn_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs.where("not held_out"), labels)
     return toxicity.score_toxicity(docs, model).drop("text")
 
 
