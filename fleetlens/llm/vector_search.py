@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: Width of a cell of the approximation; a power of two.
 CELL = 16
 #: Stands for a score that is not there yet.
-NONE = np.iinfo(np.int64).min
+NONE = -np.iinfo(np.int64).max
 
 
 def quantised_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
