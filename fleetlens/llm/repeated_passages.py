@@ -194,6 +194,32 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(seeds, "seed long, doc_id long, at int")
 
 
+def _exact_pairs(named: DataFrame, repeated: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, first_doc_id) for each run of `min_words` words and the first document that has it.
+
+    Only runs around `repeated` seeds are looked up: of the seeds in a run that two documents share, both
+    have at least one in each `SPACING` words, but for one where a line is repeated.
+    """
+    least = max(1, (min_words - SEED_WORDS + 1) // SPACING - 1)
+    places = repeated.groupBy("doc_id").agg(F.collect_set("at").alias("at"))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, at in zip(*(batch[name] for name in ("doc_id", "text", "at")), strict=True):
+                found = word_runs(hashed_words(text.as_py()), min_words)
+                seeds, starts = np.sort(at.values.to_numpy()), np.arange(len(found))
+                ends = starts + min_words - SEED_WORDS
+                inside = np.searchsorted(seeds, ends, "right") - np.searchsorted(seeds, starts)
+                own = np.unique(found[inside >= least]).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"run": own, "doc_id": np.full(len(own), key.as_py(), np.int64)})
+
+    texts = named.join(places, "doc_id").select("doc_id", "text", "at")
+    found = stored(texts.mapInArrow(runs, "run long, doc_id long"), "runs")
+    firsts = found.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+    shared = found.join(firsts.where("first_doc_id < last"), "run").where("doc_id <> first_doc_id")
+    return shared.select("doc_id", "first_doc_id")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float = 0.8) -> DataFrame:
     """Passages of at least `min_words` words that an earlier document has as well, exactly or nearly.
 
@@ -204,16 +230,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float
 
     Each seed is tied to the first document that has it, not to every other one, so the rows grow with
     the text even where thousands share a passage.  Two seeds near each other make a pair of documents
-    worth aligning.  NULL, empty and short texts have no passage; rows without doc_id are left out;
+    worth aligning.  So does a run of `min_words` equal words with the first document that has all of it,
+    as its parts may be known from other documents that share less.  NULL, empty and short texts have no passage; rows without doc_id are left out;
     doc_id has to name one text, though its row may be repeated.  Other columns are ignored.
     """
     named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     seeds = stored(_seeds(named), "seeds")
     firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    shared = seeds.join(firsts.where("first_doc_id < last").drop("last"), "seed").where("doc_id <> first_doc_id")
+    repeated = seeds.join(firsts.where("first_doc_id < last").drop("last"), "seed")
+    shared = repeated.where("doc_id <> first_doc_id")
     places = shared.groupBy("doc_id", "first_doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     gaps = F.zip_with(F.slice("at", 2, F.size("at")), F.slice("at", 1, F.size("at") - 1), lambda a, b: a - b)
-    pairs = places.where(F.exists(gaps, lambda gap: gap <= MAX_GAP)).select("doc_id", "first_doc_id")
+    near = places.where(F.exists(gaps, lambda gap: gap <= MAX_GAP)).select("doc_id", "first_doc_id")
+    pairs = near.union(_exact_pairs(named, repeated, min_words)).distinct()
     # Both joins read the texts under the same names, so that Spark shuffles them once.
     later = pairs.join(named, "doc_id").toDF("later_id", "doc_id", "later_text")
     both = later.join(named, "doc_id").select("later_id", "later_text", "doc_id", "text")
