@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 WINDOW = 8
 #: Windows of which fewer words than this are literal say too little to match on.
 LEAST_LITERAL = 4
+#: Matches belong to one occurrence of an item if words were put in or left out up to half as many as this.
+SHIFT = 8
 #: Documents' windows are first looked up in a bitmap of so many bits, set by the benchmark's windows.
 BITMAP_BITS = 1 << 20
 
@@ -71,13 +73,25 @@ def _bitmap(windows: DataFrame) -> Column:
     return every.agg(packed.getField("bits").alias("bitmap")).scalar()
 
 
+def _occurrences(offset: Column) -> Column:
+    """The groups of matches that a match is in, by how far the item is from its place in the document.
+
+    They are: the same offset, two overlapping ranges of offsets, and the whole document.
+    """
+    half = SHIFT // 2
+    groups = [offset, F.floor(offset / SHIFT), F.floor((offset + half) / SHIFT), F.lit(0)]
+    return F.array(*[F.struct(F.lit(i).alias("kind"), x.cast("long").alias("place")) for i, x in enumerate(groups)])
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_words: int = 13) -> DataFrame:
     """(doc_id, item_id, windows, item_windows, changed_slots) for each benchmark item in a document.
 
     Numbers, names and units of both sides become typed placeholders, and equal windows of eight words
     are joined.  An item is contained if windows of at least `least_words` of its words match (of all its
-    words, if it is shorter), and each of its slot values stands for one value in the document throughout.
-    `changed_slots` counts the values that differ: above 0, the question was given new parameters.
+    words, if it is shorter), and each of its slot values stands for one value throughout an occurrence.
+    Several occurrences in a document may have different values; the one with the most windows counts, and
+    of equal ones the one with the fewest changes.  `changed_slots` counts the values that differ: above 0,
+    the question was given new parameters.
 
     Texts that are NULL or shorter than a window match nothing, on either side.  Items whose windows are
     nearly all slots are ignored.  Repeated rows give one result; other columns are ignored.
@@ -93,23 +107,25 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_words: i
         word = F.get("bitmap", F.shiftright(bit, 6).cast("int"))
         return F.getbit(word, F.pmod(bit, F.lit(64))) == 1
 
-    found = _windows(coded.withColumn("at", F.filter("at", may_match)), "doc_id", "doc_words").drop("at")
-    matches = found.join(items.drop("at"), "window")
+    found = _windows(coded.withColumn("at", F.filter("at", may_match)), "doc_id", "doc_words")
+    offset = F.col("at") - F.col("item_at")
+    matches = found.join(items.withColumnRenamed("at", "item_at"), "window")
+    placed = matches.withColumn("place", F.explode(_occurrences(offset)))
     slots = F.filter(
         F.zip_with("item_words", "doc_words", lambda item, doc: F.struct(item.alias("item"), doc.alias("doc"))),
         lambda pair: _is_slot(pair["item"]),
     )
-    pairs = matches.groupBy("doc_id", "item_id").agg(
+    pairs = placed.groupBy("doc_id", "item_id", "place").agg(
         F.count_distinct("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")
     )
     needed = F.least(F.col("item_windows"), F.lit(max(1, least_words - WINDOW + 1)))
     consistent = F.size("slots") == F.size(F.array_distinct("slots.item"))
     changed = F.size(F.filter("slots", lambda pair: pair["item"] != pair["doc"]))
-    return (
-        pairs.join(sizes, "item_id")
-        .where((F.col("windows") >= needed) & consistent)
-        .select("doc_id", "item_id", "windows", "item_windows", changed.alias("changed_slots"))
-    )
+    contained = pairs.join(sizes, "item_id").where((F.col("windows") >= needed) & consistent)
+    best = F.min(F.struct((-F.col("windows")).alias("less"), changed.alias("changed"))).alias("best")
+    windows, changes = (-F.col("best.less")).alias("windows"), F.col("best.changed").alias("changed_slots")
+    found_items = contained.groupBy("doc_id", "item_id", "item_windows").agg(best)
+    return found_items.select("doc_id", "item_id", windows, "item_windows", changes)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 13) -> DataFrame:
