@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
@@ -11,6 +11,7 @@ from fleetlens.llm import (
     language_model,
     near_duplicates,
     packing,
+    personal_data,
     quality,
     repeated_passages,
     token_matrices,
@@ -84,3 +85,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors, by inner product, to each vector whose id is divisible by 50."""
     vectors = vector_search.quantised_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding")
     return vector_search.top_k_by_inner_product(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the plain forms, a digest of their places, and all places."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).drop("text")
+    plain = F.filter("spans", lambda span: span["plain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
+    places = F.sha2(personal_data.listed(plain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, places, personal_data.listed(F.col("spans")).alias("spans"))
