@@ -141,7 +141,7 @@ def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     reached by following forms to the last, and is the word itself if it has no form; `n_near` counts near
     words.
     """
-    words = words.where("word is not null").select("word", "n")
+    words = stored(words.where("word is not null").select("word", "n"), "words")
     pairs = near_words(words)
     back = pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     best = F.min(F.struct((-F.col("other_n")).alias("less"), "other"))
