@@ -6,6 +6,9 @@ connectors); atomic rename is what HDFS and local file systems provide.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,3 +17,24 @@ def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_json(spark: SparkSession, path: str, values: list[dict]) -> None:
+    """Write a small file, one value a line, that readers see whole or not at all."""
+    target, fs = hadoop_path(spark, path)
+    partial, _ = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, True)
+    out.write(bytearray("".join(json.dumps(value) + "\n" for value in values), "utf-8"))
+    out.close()
+    if not fs.rename(partial, target) and not fs.exists(target):
+        raise OSError(f"cannot write {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> list[dict]:
+    source, fs = hadoop_path(spark, path)
+    stream = fs.open(source)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return [json.loads(line) for line in text.splitlines()]

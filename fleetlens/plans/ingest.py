@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.columns import clean_sample, count_where, rejection_reason, round_half_up
+from fleetlens.plans.compaction import current_paths
 from fleetlens.plans.workspace import ensure_checkpoint_dir
 from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS, RAW_HEADERS, SAMPLE_SCHEMA
 from fleetlens.sources.landing import (
@@ -69,10 +70,12 @@ def ingest_landing(lines: DataFrame, table_path: str, partition_by: list[str] |
 def read_processed(spark: SparkSession, table_path: str) -> DataFrame:
     """The processed table with its fixed schema (an empty folder reads as zero rows).
 
-    Columns come back in canonical order also when the table is partitioned, where
-    Spark would otherwise list partition columns last.
+    Reads the newest version if the table was compacted.  Columns come back in canonical
+    order also when the table is partitioned, where Spark would otherwise list partition
+    columns last.
     """
-    return spark.read.schema(SAMPLE_SCHEMA).parquet(table_path).select(*CANONICAL_COLUMNS)
+    paths = current_paths(spark, table_path)
+    return spark.read.schema(SAMPLE_SCHEMA).parquet(*paths).select(*CANONICAL_COLUMNS)
 
 
 def source_fallback(spark: SparkSession, table_path: str, readings_path: str) -> DataFrame:

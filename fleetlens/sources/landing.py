@@ -11,15 +11,19 @@ form.  Anything else (empty, ``NaN``, junk such as ``n/a``, ranges such as
 ``48-56``) is NULL, so no NaN ever reaches the processed table.  Ids and times
 take whole numbers written as ``8`` or ``8.0``; a fraction is NULL.
 
-Lines arrive either as a table ``(file_name, line_no, line)`` or, for a folder
-of files, from ``file_lines`` over Spark's ``binaryFile`` source.
+Lines arrive either as a table ``(file_name, line_no, line)`` or as files, which
+``read_exports`` reads with Spark's text source: a large file is divided among tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.plans.files import hadoop_path
 from fleetlens.schema import COLUMN_TYPES, EXPORT_COLUMNS, EXPORT_HEADER_LINE, ID_COLUMNS, TEXT_COLUMNS
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -167,26 +171,43 @@ def cell_failures(lines: DataFrame) -> DataFrame:
     return exploded.select("file_name", "line_no", "f.column_name", "f.text")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Lines of files read by the ``binaryFile`` source: ``(file_name, line_no, line)``.
+def accepted_exports(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of the files whose first line is the export header.
 
-    A file is read whole by one task, as any non-splittable file is; its lines are
-    numbered from 1.  An empty file yields no line.
+    Only the first bytes of each file are read, no more than an accepted header has.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    # Per-file values are computed before the explode, once per file.
-    per_file = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.split(text, "\n").alias("_pieces"),
-        text.endswith("\n").alias("_ends_nl"),
-        (F.length(text) == 0).alias("_empty"),
-    ).select("file_name", "_pieces", F.size("_pieces").alias("_n"), "_ends_nl", "_empty")
-    exploded = per_file.select(
-        "file_name", "_n", "_ends_nl", "_empty", F.posexplode("_pieces").alias("_pos", "line")
+    most = len(EXPORT_HEADER_LINE.encode()) + len("\ufeff\r\n".encode())
+
+    def accepted(path: str) -> bool:
+        source, fs = hadoop_path(spark, path)
+        stream = fs.open(source)
+        try:
+            start = bytes(stream.readNBytes(most)).decode("utf-8", "replace")
+        finally:
+            stream.close()
+        return start.split("\n")[0].removesuffix("\r").removeprefix("\ufeff") == EXPORT_HEADER_LINE
+
+    with ThreadPoolExecutor(16) as pool:
+        return [path for path, ok in zip(paths, pool.map(accepted, paths), strict=True) if ok]
+
+
+def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Typed rows ``(file_name, 35 columns)`` of export files whose header was accepted.
+
+    Lines are read in splits, so neither a task nor a row ever holds a whole file.  A
+    line that repeats the header is not a row.
+    """
+    literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
+    if literal:
+        # Spark gives the name as in a URI, where a plus sign stands for itself.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        lines = spark.read.option("lineSep", "\n").text(literal).select(name.alias("file_name"), F.col("value").alias("line"))
+    else:
+        lines = spark.createDataFrame([], "file_name string, line string")
+    cells = split_cells(lines.filter((strip_line("line") != "") & ~header_ok("line")))
+    return cells.select(
+        "file_name", *[typed_cell(name, F.col(f"_cells.c{i}")).alias(name) for i, (_, name, _) in enumerate(EXPORT_COLUMNS)]
     )
-    # "a\nb\n" splits into three pieces; the piece after the final line feed is not a line.
-    kept = exploded.filter(~F.col("_empty") & ~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1)))
-    return kept.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
@@ -194,11 +215,9 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({raw: name for raw, name, _ in EXPORT_COLUMNS if raw in df.columns})
 
 
-def read_export_folder(spark, folder: str) -> DataFrame:
-    """Typed rows ``(file_name, line_no, 35 columns)`` of every accepted CSV export in a folder.
-
-    Files are read whole (one task per file) and parsed with the same header check
-    and strict cell rules as landed lines.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return csv_scan(file_lines(files))
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows ``(file_name, 35 columns)`` of every accepted CSV export in a folder."""
+    root, fs = hadoop_path(spark, folder)
+    found = [status.getPath() for status in fs.listStatus(root) if status.isFile()]
+    paths = sorted(path.toString() for path in found if path.getName().endswith(".csv"))
+    return read_exports(spark, accepted_exports(spark, paths))

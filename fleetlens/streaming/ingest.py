@@ -1,40 +1,39 @@
-"""Continuous ingest: landed CSV files into the processed Parquet table, one file per micro-batch.
+"""Continuous ingest: landed CSV files into the processed Parquet table.
 
-The landing folder is read with Spark's ``binaryFile`` stream source, which yields
-one row per file, empty files included, in modification-time order.  Each file
-is split into numbered lines, checked against the export header, parsed, cleaned
-and appended.
+The landing folder is watched with Spark's ``binaryFile`` stream source, of which only
+the files' paths are read, in modification-time order.  Each micro-batch then reads its files' lines with the splittable text source, so
+that a large export is parsed by many tasks.
 
 Each micro-batch is written by ``foreachBatch`` in three steps:
 
-1. the clean rows are written to a fresh staging folder under ``_staging``, with
-   their count observed during that same write;
-2. if there are rows, each staged file is renamed into the table as
-   ``part-batch-<id>-<split>``; the plan from a one-file source to the write is
-   narrow, so a replay of the micro-batch stages the same splits, and a split whose
-   name already exists was committed by an earlier attempt and is skipped: a replay
-   adds nothing;
-3. a one-row log entry ``(batch_id, file_name, accepted, clean_rows)`` is written,
-   overwriting any entry of an earlier attempt.
-
-A micro-batch without clean rows therefore writes nothing into the table, which
-stays a flat, unpartitioned Parquet folder; the ``_staging`` and ``_ingest_log``
-folders are hidden from its readers by their leading underscore.
+1. files whose first line is the export header are parsed, cleaned and written to a
+   fresh staging folder under ``_staging``, each landed file's rows in data files of
+   their own if there are several;
+2. a commit record names the staging folder and what every landed file gave; then the
+   staged files are renamed into the table.  A repeated micro-batch finds the record and
+   moves what is left, so it adds nothing twice;
+3. a log with one line per landed file, ``(batch_id, file_name, accepted, clean_rows,
+   seconds)``, is written, over that of an earlier attempt.
+
+A micro-batch without clean rows writes nothing into the table, which stays a flat,
+unpartitioned Parquet folder; the ``_staging`` and ``_ingest_log`` folders are hidden
+from its readers by their leading underscore.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.plans.files import hadoop_path
 from fleetlens.functions.columns import clean_sample
-from fleetlens.schema import CANONICAL_COLUMNS, EXPORT_COLUMNS
-from fleetlens.sources.landing import header_ok, split_cells, strip_line, typed_cell
+from fleetlens.plans.files import hadoop_path, read_json, write_json
+from fleetlens.schema import CANONICAL_COLUMNS
+from fleetlens.sources.landing import accepted_exports, read_exports
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOG_DIR = "_ingest_log"
@@ -42,11 +41,10 @@ STAGING_DIR = "_staging"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of files: ``path, modificationTime, length, content``.
+    """The paths of landed files as a stream, oldest first, ``max_files_per_trigger`` per micro-batch.
 
-    Files are admitted oldest first, ``max_files_per_trigger`` per micro-batch.
     ``maxFileAge`` is raised so that a file landing long after the days it covers is
-    still picked up.
+    still picked up.  Files' contents are not read here.
     """
     return (
         spark.readStream.format("binaryFile")
@@ -56,113 +54,69 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
         .option("latestFirst", False)
         .option("maxFileAge", "36500d")
         .load(landing_dir)
+        .select("path")
     )
 
 
-def landed_lines(files: DataFrame) -> DataFrame:
-    """Every line of every landed file, typed, with the file's ``accepted`` flag and a ``clean`` flag.
+def _paths(files: DataFrame) -> list[str]:
+    """A micro-batch's files, as many as one trigger admits; an empty file gives no row.
 
-    Works on a stream and on a batch: the header is read from the file's own first
-    line before the lines are exploded, so no join is needed.
+    With several files per trigger the source was seen to list one twice in a micro-batch.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    # Per-file values are computed once per file, before the lines are exploded, so
-    # the file's content is not carried into (or re-split for) every line.
-    per_file = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.split(text, "\n").alias("_pieces"),
-        text.endswith("\n").alias("_ends_nl"),
-    ).select(
-        "file_name",
-        "_pieces",
-        header_ok(F.col("_pieces")[0]).alias("accepted"),
-        F.size("_pieces").alias("_n"),
-        "_ends_nl",
-    )
-    exploded = per_file.select(
-        "file_name", "accepted", "_n", "_ends_nl", F.posexplode("_pieces").alias("_pos", "line")
-    )
-    # "a\nb\n" splits into three pieces; the piece after the final line feed is not a line.
-    lines = exploded.filter(~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1))).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "accepted"
-    )
-    # Every line, the header included, flows on so that a header-only file still
-    # reports its header check; only data lines of accepted files can be clean.
-    is_data = (F.col("line_no") > 1) & (strip_line("line") != "")
-    cells = split_cells(lines.withColumn("_data", is_data))
-    typed = cells.select(
-        "file_name",
-        "line_no",
-        "accepted",
-        "_data",
-        *[typed_cell(name, F.col(f"_cells.c{i}")).alias(name) for i, (_, name, _) in enumerate(EXPORT_COLUMNS)],
-    )
-    return typed.withColumn("clean", F.col("accepted") & F.col("_data") & clean_sample()).drop("_data")
+    return sorted({row.path for row in files.select("path").collect()})
 
 
 def clean_landed_rows(files: DataFrame) -> DataFrame:
-    """Cleaned, typed rows of accepted files with their file name and line number."""
-    return landed_lines(files).filter(F.col("clean")).drop("accepted", "clean")
+    """Cleaned, typed rows of a micro-batch's accepted files, with their file name."""
+    spark = files.sparkSession
+    return read_exports(spark, accepted_exports(spark, _paths(files))).filter(clean_sample())
 
 
 def _batch_folder(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def _stage_batch(files: DataFrame, batch_id: int, table_path: str) -> tuple[dict, str]:
-    """Write a micro-batch's clean rows to a folder of their own; its log entry and that folder.
+def _stage_batch(files: DataFrame, batch_id: int, table_path: str) -> tuple[list[dict], str]:
+    """Write a micro-batch's clean rows to a folder of their own; its log entries and that folder.
 
-    The clean-row count, the header check result and the file name are observed during
-    the write itself.
+    The rows of a single file are counted while they are written.  Those of several are
+    staged apart and counted from the data files' footers.
     """
-    spark = files.sparkSession
-    observation = Observation(f"ingest_{batch_id}")
-    lines = landed_lines(files).observe(
-        observation,
-        F.count(F.when(F.col("clean"), F.lit(1))).alias("clean_rows"),
-        F.max(F.col("accepted")).alias("accepted"),
-        F.min("file_name").alias("first_file"),
-        F.max("file_name").alias("last_file"),
-    )
-    rows = lines.filter(F.col("clean")).select(*CANONICAL_COLUMNS)
-
+    spark, began = files.sparkSession, time.monotonic()
+    paths = _paths(files)
+    accepted = accepted_exports(spark, paths)
     staging = f"{table_path}/{STAGING_DIR}/{_batch_folder(batch_id)}-{uuid.uuid4().hex}"
-    rows.write.parquet(staging)
-    metrics = observation.get
-    clean_rows = int(metrics.get("clean_rows") or 0)
-    accepted = bool(metrics.get("accepted") or False)
-    if metrics.get("first_file") is not None:
-        file_name = metrics["first_file"] if metrics["first_file"] == metrics["last_file"] else None
-    else:
-        # No line was read: the batch's files are empty; list their names (no content is read).
-        names = [r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()]
-        file_name = names[0] if len(names) == 1 else None
-    entry = {"batch_id": batch_id, "file_name": file_name, "accepted": accepted, "clean_rows": clean_rows}
-    return entry, staging
-
-
-def _write_json(spark: SparkSession, path: str, value: dict) -> None:
-    """Write a small file that readers see whole or not at all."""
-    target, fs = hadoop_path(spark, path)
-    partial, _ = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.partial")
-    out = fs.create(partial, True)
-    out.write(bytearray(json.dumps(value) + "\n", "utf-8"))
-    out.close()
-    if not fs.rename(partial, target) and not fs.exists(target):
-        raise OSError(f"cannot write {path}")
-
-
-def _read_json(spark: SparkSession, path: str) -> dict:
-    source, fs = hadoop_path(spark, path)
-    stream = fs.open(source)
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
-    """Append one micro-batch of landed files to the table, exactly once; returns its log entry.
+    rows = read_exports(spark, accepted).filter(clean_sample())
+    counts: dict[str, int] = {}
+    if len(accepted) == 1:
+        observation = Observation(f"ingest_{batch_id}")
+        rows.select(*CANONICAL_COLUMNS).observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+        counts[accepted[0].rsplit("/", 1)[-1]] = int(observation.get["rows"])
+    elif accepted:
+        rows.write.partitionBy("file_name").parquet(staging)
+        staged = spark.read.schema(rows.schema).parquet(staging)
+        counts = {row["file_name"]: row["count"] for row in staged.groupBy("file_name").count().collect()}
+    names = {path.rsplit("/", 1)[-1]: path in accepted for path in paths} or {None: False}
+    every = {"batch_id": batch_id, "seconds": time.monotonic() - began}
+    return [every | {"file_name": n, "accepted": ok, "clean_rows": counts.get(n, 0)} for n, ok in names.items()], staging
+
+
+def _staged_files(fs, staged) -> list[tuple[str, object]]:
+    """(name in the table, status) of each staged data file; names differ between landed files' folders."""
+    found = []
+    statuses = sorted(fs.listStatus(staged), key=lambda status: status.getPath().getName())
+    for number, status in enumerate(statuses):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("file_name="):
+            found += [(f"{number:05d}-{own[5:]}", s) for own, s in
+                      ((s.getPath().getName(), s) for s in fs.listStatus(status.getPath())) if own.startswith("part-")]
+        elif name.startswith("part-"):
+            found.append((name[5:], status))
+    return found
+
+
+def write_batch(files: DataFrame, batch_id: int, table_path: str) -> list[dict]:
+    """Append one micro-batch of landed files to the table, exactly once; returns its log, an entry per file.
 
     The rows are staged first.  A commit record then names the staged folder, and every staged file
     moves into the table under its own name.  A repeated batch finds the record and moves what an
@@ -175,26 +129,24 @@ def write_batch(files: DataFrame, batch_id: int, table_path: str) -> dict:
     record_path, fs = hadoop_path(spark, record)
     fresh = not fs.exists(record_path)
     if fresh:
-        entry, staging = _stage_batch(files, batch_id, table_path)
-        _write_json(spark, record, entry | {"staging": staging})
+        entries, staging = _stage_batch(files, batch_id, table_path)
+        write_json(spark, record, [{"staging": staging}, *entries])
     else:
-        entry = _read_json(spark, record)
-        staging = entry.pop("staging")
+        first, *entries = read_json(spark, record)
+        staging = first["staging"]
     staged, _ = hadoop_path(spark, staging)
-    if entry["clean_rows"] and fs.exists(staged):
-        for status in fs.listStatus(staged):
-            name = status.getPath().getName()
-            if name.startswith("part-"):
-                target, _ = hadoop_path(spark, f"{table_path}/part-{_batch_folder(batch_id)}-{name[5:]}")
-                if not fs.rename(status.getPath(), target):
-                    raise OSError(f"cannot move {status.getPath()} to {target}")
+    if sum(entry["clean_rows"] for entry in entries) and fs.exists(staged):
+        for name, status in _staged_files(fs, staged):
+            target, _ = hadoop_path(spark, f"{table_path}/part-{_batch_folder(batch_id)}-{name}")
+            if not fs.rename(status.getPath(), target):
+                raise OSError(f"cannot move {status.getPath()} to {target}")
     if fresh:
         fs.delete(staged, True)
     log_path, _ = hadoop_path(spark, f"{table_path}/{LOG_DIR}/{_batch_folder(batch_id)}.json")
     out = fs.create(log_path, True)
-    out.write(bytearray(json.dumps(entry) + "\n", "utf-8"))
+    out.write(bytearray("".join(json.dumps(entry) + "\n" for entry in entries), "utf-8"))
     out.close()
-    return entry
+    return entries
 
 
 def start_ingest(
@@ -228,25 +180,46 @@ def landing_order(spark: SparkSession, landing_dir: str) -> DataFrame:
         for st in fs.listStatus(root)
         if st.isFile() and st.getPath().getName().endswith(".csv")
     )
-    return spark.createDataFrame(
-        [(i, name) for i, (_, name) in enumerate(listed)], "position bigint, listed_name string"
-    )
+    return spark.createDataFrame([(i, name) for i, (_, name) in enumerate(listed)], "position bigint, file_name string")
 
 
-def ingest_log(spark: SparkSession, table_path: str, landing_dir: str | None = None) -> DataFrame:
-    """Per micro-batch: the file it took, whether it was accepted, and the clean rows it appended.
+def ingest_log(
+    spark: SparkSession, table_path: str, landing_dir: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
+    """Every landed file with its micro-batch, whether it was accepted, and the clean rows it gave.
 
-    An empty file gives its micro-batch no input row, so the batch cannot see the
-    file's name.  Given the landing folder of a stream that admitted one file per
-    micro-batch from its first batch on, such names are filled in from the folder's
-    admission order.
+    ``seconds`` is how long the file's micro-batch took to parse, clean and write.  An
+    empty file gives its micro-batch no row, so the log does not name it.  Given the
+    landing folder, empty files are added; their micro-batches follow from the order of
+    admission, which holds for streams whose micro-batches were all full but the last.
     """
     log = spark.read.schema(
-        "batch_id bigint, file_name string, accepted boolean, clean_rows bigint"
+        "batch_id bigint, file_name string, accepted boolean, clean_rows bigint, seconds double"
     ).json(f"{table_path}/{LOG_DIR}/*.json")
+    named = log.filter(F.col("file_name").isNotNull())
     if landing_dir is None:
-        return log
-    order = landing_order(spark, landing_dir)
-    return log.join(order, log.batch_id == order.position, "left").select(
-        "batch_id", F.coalesce("file_name", "listed_name").alias("file_name"), "accepted", "clean_rows"
+        return named
+    batch_id = F.floor(F.col("position") / files_per_trigger).cast("bigint").alias("batch_id")
+    unnamed = landing_order(spark, landing_dir).join(named, "file_name", "left_anti").select(batch_id, "file_name")
+    taken = log.groupBy("batch_id").agg(F.max("seconds").alias("seconds"))
+    empty = unnamed.join(taken, "batch_id").select(
+        "batch_id", "file_name", F.lit(False).alias("accepted"), F.lit(0).cast("bigint").alias("clean_rows"), "seconds"
+    )
+    return named.union(empty)
+
+
+def ingest_throughput(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows per second of an ingest with one file per micro-batch, by size class of the landed files.
+
+    ``files`` lists ``(file_name, n_bytes)``.  ``size_from`` is the greatest power of two
+    not above a file's size, or 0 for an empty one.
+    """
+    size = F.when(F.col("n_bytes") >= 1, F.expr("shiftleft(1L, length(bin(n_bytes)) - 1)")).otherwise(F.lit(0))
+    timed = files.select("file_name", size.cast("bigint").alias("size_from")).join(log, "file_name")
+    return timed.groupBy("size_from").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("clean_rows").alias("clean_rows"),
+        F.sum("seconds").alias("seconds"),
+        F.max("seconds").alias("max_seconds"),
+        (F.sum("clean_rows") / F.sum("seconds")).alias("rows_per_second"),
     )

@@ -122,8 +122,8 @@ def test_read_export_folder_and_header_renames(spark, tmp_path):
     # Made-up export files: one well-formed with CRLF line ends, one with a bad header.
     (tmp_path / "good.csv").write_text("\r\n".join([EXPORT_HEADER_LINE, data_line(), data_line(ts="200")]) + "\r\n")
     (tmp_path / "bad.csv").write_text("\n".join([EXPORT_HEADER_LINE.replace("Trip", "Tour"), data_line()]) + "\n")
-    rows = read_export_folder(spark, str(tmp_path)).select("file_name", "line_no", "timestamp_ms").collect()
-    assert sorted(tuple(r) for r in rows) == [("good.csv", 2, 100), ("good.csv", 3, 200)]
+    rows = read_export_folder(spark, str(tmp_path)).select("file_name", "timestamp_ms").collect()
+    assert sorted(tuple(r) for r in rows) == [("good.csv", 100), ("good.csv", 200)]
 
     raw = spark.createDataFrame([(1.0, 2.0, "x")], "`Vehicle Speed[km/h]` double, `Matchted Latitude[deg]` double, other string")
     assert normalize_headers(raw).columns == ["speed_kmh", "matched_latitude", "other"]

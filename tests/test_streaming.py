@@ -6,6 +6,8 @@ import tempfile
 import pytest
 
 from fleetlens.plans import ingest as batch
+from fleetlens.plans.compaction import compact, current_paths
+from fleetlens.plans.files import write_json
 from fleetlens.schema import EXPORT_HEADER_LINE
 from fleetlens.streaming import ingest, state
 
@@ -55,7 +57,7 @@ def test_one_file_per_batch_and_restart(spark, folders):
 
     rows = batch.read_processed(spark, table).select("veh_id", "timestamp_ms", "speed_kmh").collect()
     assert sorted(tuple(r) for r in rows) == [(1, 100, 90.0), (2, 100, 85.0)]
-    log = sorted(tuple(r) for r in ingest.ingest_log(spark, table, landing).collect())
+    log = sorted(tuple(r) for r in ingest.ingest_log(spark, table, landing).drop("seconds").collect())
     assert log == [
         (0, "f1.csv", True, 1),
         (1, "f2.csv", False, 0),
@@ -134,12 +136,73 @@ def test_a_repeated_batch_finishes_an_interrupted_commit(spark, folders, monkeyp
     files = spark.read.format("binaryFile").load(landing)
     spark.conf.set("spark.sql.files.maxRecordsPerFile", 10)
     try:
-        entry, staging = ingest._stage_batch(files, 0, table)
+        entries, staging = ingest._stage_batch(files, 0, table)
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
-    ingest._write_json(spark, f"{table}/{ingest.STAGING_DIR}/{ingest._batch_folder(0)}.json", entry | {"staging": staging})
+    write_json(spark, f"{table}/{ingest.STAGING_DIR}/{ingest._batch_folder(0)}.json", [{"staging": staging}, *entries])
     first = min(name for name in os.listdir(staging) if name.startswith("part-"))
     os.rename(f"{staging}/{first}", f"{table}/part-{ingest._batch_folder(0)}-{first[5:]}")
-    assert ingest.write_batch(files, 0, table) == entry  # divided into one file, were it staged again
-    assert ingest.write_batch(files, 0, table) == entry
+    assert ingest.write_batch(files, 0, table) == entries  # divided into one file, were it staged again
+    assert ingest.write_batch(files, 0, table) == entries
     assert batch.read_processed(spark, table).count() == 25
+
+
+def test_several_files_per_batch_are_logged_one_by_one(spark, folders):
+    landing, table = f"{folders}/landing", f"{folders}/table"
+    again = ("f6 [copy].csv", FILES[0][1] * 2)  # repeats a file, its header included
+    write_files(landing, [*FILES, again], 1_000_000)
+    run(ingest.start_ingest(spark, landing, table, f"{folders}/ckpt", available_now=True, max_files_per_trigger=4))
+    log = sorted(tuple(r) for r in ingest.ingest_log(spark, table, landing, 4).drop("seconds").collect())
+    assert log == [
+        (0, "f1.csv", True, 1),
+        (0, "f2.csv", False, 0),
+        (0, "f3.csv", True, 0),
+        (0, "f4.csv", False, 0),
+        (1, "f5.csv", True, 1),
+        (1, "f6 [copy].csv", True, 2),
+    ]
+    files = spark.read.format("binaryFile").load(landing).filter("path like '%f1%' or path like '%f5%'")
+    assert ingest.write_batch(files, 1, table) and batch.read_processed(spark, table).count() == 4
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, folders):
+    landing = f"{folders}/landing"
+    write_files(landing, [("big.csv", [EXPORT_HEADER_LINE, *(line(1, 10, 100 * i, 50) for i in range(4_000))])], 1_000_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = ingest.clean_landed_rows(spark.read.format("binaryFile").load(landing))
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows.count() == rows.distinct().count() == 4_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_only_rejected_files_leave_an_empty_table(spark, folders):
+    landing, table = f"{folders}/landing", f"{folders}/table"
+    write_files(landing, [FILES[3]], 1_000_000)
+    run(ingest.start_ingest(spark, landing, table, f"{folders}/ckpt", available_now=True))
+    assert batch.read_processed(spark, table).collect() == []
+    assert compact(spark, table) == 0
+
+
+def test_compaction_keeps_every_row(spark, folders):
+    landing, table, ckpt = f"{folders}/landing", f"{folders}/table", f"{folders}/ckpt"
+    def some(i):
+        return [EXPORT_HEADER_LINE, *(line(v, 10, 100 * i, 50, day=d) for v in ("", 1, 2, 3) for d in ("", i, 300 - i) for _ in "ab")]
+    write_files(landing, [(f"f{i}.csv", some(i)) for i in range(6)], 1_000_000)
+    run(ingest.start_ingest(spark, landing, table, ckpt, available_now=True, max_files_per_trigger=6))
+
+    def rows():
+        return sorted(map(repr, batch.read_processed(spark, table).collect()))
+
+    before = rows()
+    size = sum(os.path.getsize(f"{table}/{n}") for n in os.listdir(table) if n.endswith(".parquet"))
+    assert compact(spark, table, file_bytes=size // 3) == 4 or len(current_paths(spark, table)) == 1
+    assert rows() == before and len(before) == 144
+    write_files(landing, [("late.csv", some(9))], 2_000_000)
+    run(ingest.start_ingest(spark, landing, table, ckpt, available_now=True))
+    assert len(rows()) == 168 and len(current_paths(spark, table)) == 2
+    assert compact(spark, table) == 1
+    assert len(rows()) == 168 and len(current_paths(spark, table)) == 1
