@@ -152,6 +152,41 @@ def energy_consumption_model(df: DataFrame, holdout: float = 0.2, ridge: float =
     )
 
 
+# --- Air flow model --------------------------------------------------------------------------
+
+def maf_gap_fill(df: DataFrame, folds: int = 5, ridge: float = 1e-9) -> DataFrame:
+    """Estimate every sample's mass air flow from engine speed and load, so that gaps can be filled.
+
+    Air flow is about engine speed times load; products of both up to the third degree
+    describe the rest.  Samples are dealt to ``folds`` by vehicle, trip and time, and each is
+    estimated by a model learned from the other folds, so neither its own reading nor that
+    of a repeated row is used.  Rows need both inputs; an estimate is never below 0, and is 0
+    where there is nothing to learn from.
+    """
+    ids = ["veh_id", "trip_id", "timestamp_ms"]
+    rpm, load = F.col("engine_rpm") / 1000.0, F.col("absolute_load_pct") / 100.0
+    terms = [F.lit(1.0), rpm, load, rpm * load, rpm * rpm, load * load, rpm * rpm * load, rpm * load * load]
+    n = len(terms)
+    fold = F.pmod(F.xxhash64(*ids), F.lit(folds)).cast("int")
+    rows = df.filter(F.col("engine_rpm").isNotNull() & F.col("absolute_load_pct").isNotNull()).select(
+        *ids, "maf_g_sec", fold.alias("fold"), *[term.alias(f"f_{i}") for i, term in enumerate(terms)]
+    )
+    finite = sum((F.abs(f"f_{i}") for i in range(n)), F.lit(0.0)) < float("inf")
+    x = [F.col(f"f_{i}") for i in range(n)]
+    stats = rows.filter((F.col("maf_g_sec") >= 0) & (F.col("maf_g_sec") < float("inf")) & finite).groupBy("fold").agg(
+        *[F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i in range(n) for j in range(i, n)],
+        *[F.sum(x[i] * F.col("maf_g_sec")).alias(f"xy_{i}") for i in range(n)],
+    ).collect()  # one row per fold
+    estimate = F.lit(0.0)
+    for own in range(folds):
+        others = [row.asDict() for row in stats if row["fold"] != own]
+        if others:
+            beta = _solve_least_squares({k: sum(row[k] for row in others) for k in others[0]}, n, ridge)
+            value = sum((F.lit(float(b)) * c for b, c in zip(beta, x)), F.lit(0.0))
+            estimate = F.when((F.col("fold") == own) & finite, F.greatest(value, F.lit(0.0))).otherwise(estimate)
+    return rows.select(*ids, "maf_g_sec", estimate.alias("estimated_maf_g_sec"))
+
+
 # --- Sensor abnormality ------------------------------------------------------------------------
 
 ANOMALY_FEATURES = ["speed_kmh", "engine_rpm", "maf_g_sec", "absolute_load_pct"]

@@ -25,6 +25,7 @@ from fleetlens.operators import (
     summaries,
     timelines,
     tracks,
+    traffic,
 )
 from fleetlens.plans import ingest
 from fleetlens.plans.workspace import scratch_path
@@ -100,7 +101,7 @@ def vehicle_anomaly_rates(spark, data_dir):
 
 def top_speeding_vehicle(spark, data_dir):
     """The vehicle with most samples strictly above ``threshold``; no row when nobody speeds."""
-    return summaries.top_speeding_vehicle(readings(spark, data_dir))
+    return summaries.top_speeding_vehicle(readings(spark, data_dir, F.col("speed_kmh") > 80.0))
 
 
 def anomaly_samples(spark, data_dir):
@@ -209,7 +210,7 @@ def stop_hotspots(spark, data_dir):
 
 def speeding_hotspots(spark, data_dir):
     """Speeding samples per grid cell (0.01 degree by default)."""
-    return spatial.speeding_hotspots(readings(spark, data_dir))
+    return spatial.speeding_hotspots(readings(spark, data_dir, F.col("speed_kmh") > 80.0))
 
 
 def stop_location_clusters(spark, data_dir):
@@ -282,6 +283,31 @@ def hv_battery_trip_usage(spark, data_dir):
     return sensors.hv_battery_trip_usage(readings(spark, data_dir))
 
 
+def trip_resample_1s(spark, data_dir):
+    """Speed and air flow of every vehicle-trip at whole seconds."""
+    return traffic.trip_resample(readings(spark, data_dir))
+
+
+def peak_vehicles_on_road(spark, data_dir):
+    """Per day, the most vehicles on the road at once."""
+    return traffic.peak_vehicles_on_road(readings(spark, data_dir))
+
+
+def origin_destination_flows(spark, data_dir):
+    """Trips between areas of 0.05 degrees, with their median duration."""
+    return traffic.origin_destination_flows(readings(spark, data_dir))
+
+
+def road_feature_speeding(spark, data_dir):
+    """Samples above the posted limit near each tagged road feature."""
+    return traffic.road_feature_speeding(readings(spark, data_dir))
+
+
+def maf_gap_fill(spark, data_dir):
+    """Every sample's mass air flow as other engine readings suggest it."""
+    return models.maf_gap_fill(readings(spark, data_dir))
+
+
 def approx_distinct_counts(spark, data_dir):
     """HyperLogLog++ estimates of distinct vehicles, trip numbers and vehicle-trip pairs."""
     return approx.approx_distinct_counts(readings(spark, data_dir))
@@ -294,7 +320,7 @@ def speed_percentiles_by_vehicle(spark, data_dir):
 
 def approx_top_speeding_vehicles(spark, data_dir):
     """The ``k`` vehicles with most samples above ``threshold``, ranked."""
-    return approx.approx_top_speeding_vehicles(readings(spark, data_dir))
+    return approx.approx_top_speeding_vehicles(readings(spark, data_dir, F.col("speed_kmh") > 80.0))
 
 
 def fuel_rate_calibration(spark, data_dir):
