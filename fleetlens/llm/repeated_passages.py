@@ -194,26 +194,52 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(seeds, "seed long, doc_id long, at int")
 
 
+def open_runs(at: np.ndarray, first: np.ndarray, first_at: np.ndarray, min_words: int) -> np.ndarray:
+    """Starts of the runs of `min_words` words that another document may have and no known passage covers.
+
+    `at` has the places of a document's repeated seeds in order, `first` and `first_at` the first document
+    that has each, and where.  A run that another document has too is full of repeated seeds: they are
+    `SPACING` apart, or up to twice that after a stretch of one word.  Seeds that follow each other in the
+    first document as well continue its passage.  A run between two seeds of one passage needs no further
+    look: the two documents are aligned in any case.
+    """
+    reach, gap = min_words - SEED_WORDS, 2 * SPACING
+    wanted = np.zeros(int(at[-1]) + 1, bool)
+    apart = np.flatnonzero(np.diff(at) > gap)
+    for start, end in zip(at[np.append(0, apart + 1)], at[np.append(apart, len(at) - 1)], strict=True):
+        wanted[max(0, start - gap) : max(0, end - reach + gap)] = True
+    breaks = (np.diff(first) != 0) | (np.diff(at - first_at) != 0) | (np.diff(at) > SPACING)
+    starts, ends = np.concatenate([[0], np.flatnonzero(breaks) + 1]), np.concatenate([np.flatnonzero(breaks), [len(at) - 1]])
+    for start, end in zip(at[starts], at[ends] - reach, strict=True):
+        wanted[start : max(start, end + 1)] = False
+    return np.flatnonzero(wanted)
+
+
 def _exact_pairs(named: DataFrame, repeated: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, first_doc_id) for each run of `min_words` words and the first document that has it.
+    """(doc_id, first_doc_id) for runs of `min_words` words and the first document that has each.
 
-    Only runs around `repeated` seeds are looked up: of the seeds in a run that two documents share, both
-    have at least one in each `SPACING` words, but for one where a line is repeated.
+    Only runs that `open_runs` leaves are looked up, and only texts with such runs are read again.
     """
-    least = max(1, (min_words - SEED_WORDS + 1) // SPACING - 1)
-    places = repeated.groupBy("doc_id").agg(F.collect_set("at").alias("at"))
+    places = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "first_doc_id", "first_at"))).alias("places"))
+
+    def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts = [], []
+            for key, own in zip(batch["doc_id"].to_pylist(), batch["places"], strict=True):
+                columns = (own.values.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3))
+                if len(found := open_runs(*columns, min_words)):
+                    ids.append(key)
+                    starts.append(found.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.list_(pa.int32()))], ["doc_id", "starts"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, at in zip(*(batch[name] for name in ("doc_id", "text", "at")), strict=True):
-                found = word_runs(hashed_words(text.as_py()), min_words)
-                seeds, starts = np.sort(at.values.to_numpy()), np.arange(len(found))
-                ends = starts + min_words - SEED_WORDS
-                inside = np.searchsorted(seeds, ends, "right") - np.searchsorted(seeds, starts)
-                own = np.unique(found[inside >= least]).view(np.int64)
+            for key, text, starts in zip(*(batch[name] for name in ("doc_id", "text", "starts")), strict=True):
+                found, starts = word_runs(hashed_words(text.as_py()), min_words), starts.values.to_numpy()
+                own = np.unique(found[starts[starts < len(found)]]).view(np.int64)
                 yield pa.RecordBatch.from_pydict({"run": own, "doc_id": np.full(len(own), key.as_py(), np.int64)})
 
-    texts = named.join(places, "doc_id").select("doc_id", "text", "at")
+    texts = named.join(places.mapInArrow(left, "doc_id long, starts array<int>"), "doc_id").select("doc_id", "text", "starts")
     found = stored(texts.mapInArrow(runs, "run long, doc_id long"), "runs")
     firsts = found.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     shared = found.join(firsts.where("first_doc_id < last"), "run").where("doc_id <> first_doc_id")
@@ -236,8 +262,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_agreement: float
     """
     named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     seeds = stored(_seeds(named), "seeds")
-    firsts = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    repeated = seeds.join(firsts.where("first_doc_id < last").drop("last"), "seed")
+    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    firsts = firsts.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at"))
+    repeated = stored(seeds.join(firsts, "seed").drop("seed"), "repeated-seeds")
     shared = repeated.where("doc_id <> first_doc_id")
     places = shared.groupBy("doc_id", "first_doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     gaps = F.zip_with(F.slice("at", 2, F.size("at")), F.slice("at", 1, F.size("at") - 1), lambda a, b: a - b)
