@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tokenizing import WordTokenizer, tokenizer_file
+from fleetlens.llm.tokenizing import kept_tokenizer, tokenizer_file
 from fleetlens.llm.windows import pack_documents
 
 PIECE_SCHEMA = (
@@ -40,7 +40,7 @@ def pack_sequences(
         definition = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = kept_tokenizer(definition)
         end = np.array([end_id], dtype="<u4")
         numbers = sequence_numbers()
         documents = (
