@@ -72,7 +72,8 @@ def learn_profiles(labelled: DataFrame, size: int = 400, docs_per_language: int
     known = labelled.where("lang is not null and text is not null")
     share = known.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = known.join(share, "lang").where(drawn < F.col("share")).select("lang", "text")
+    # A row for each language, as the profiles have; without the hint whole texts are shuffled by language.
+    sample = known.join(F.broadcast(share), "lang").where(drawn < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = letter_classes()
