@@ -194,14 +194,15 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(seeds, "seed long, doc_id long, at int")
 
 
-def open_runs(at: np.ndarray, first: np.ndarray, first_at: np.ndarray, min_words: int) -> np.ndarray:
+def open_runs(key: int, at: np.ndarray, first: np.ndarray, first_at: np.ndarray, min_words: int) -> np.ndarray:
     """Starts of the runs of `min_words` words that another document may have and no known passage covers.
 
     `at` has the places of a document's repeated seeds in order, `first` and `first_at` the first document
     that has each, and where.  A run that another document has too is full of repeated seeds: they are
     `SPACING` apart, or up to twice that after a stretch of one word.  Seeds that follow each other in the
     first document as well continue its passage.  A run between two seeds of one passage needs no further
-    look: the two documents are aligned in any case.
+    look: the two documents are aligned in any case.  Where the document `key` is itself the first, its runs
+    are kept, so that others find them here and not in a later copy.
     """
     reach, gap = min_words - SEED_WORDS, 2 * SPACING
     wanted = np.zeros(int(at[-1]) + 1, bool)
@@ -210,7 +211,8 @@ def open_runs(at: np.ndarray, first: np.ndarray, first_at: np.ndarray, min_words
         wanted[max(0, start - gap) : max(0, end - reach + gap)] = True
     breaks = (np.diff(first) != 0) | (np.diff(at - first_at) != 0) | (np.diff(at) > SPACING)
     starts, ends = np.concatenate([[0], np.flatnonzero(breaks) + 1]), np.concatenate([np.flatnonzero(breaks), [len(at) - 1]])
-    for start, end in zip(at[starts], at[ends] - reach, strict=True):
+    later = first[starts] != key
+    for start, end in zip(at[starts][later], at[ends][later] - reach, strict=True):
         wanted[start : max(start, end + 1)] = False
     return np.flatnonzero(wanted)
 
@@ -227,7 +229,7 @@ def _exact_pairs(named: DataFrame, repeated: DataFrame, min_words: int) -> DataF
             ids, starts = [], []
             for key, own in zip(batch["doc_id"].to_pylist(), batch["places"], strict=True):
                 columns = (own.values.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3))
-                if len(found := open_runs(*columns, min_words)):
+                if len(found := open_runs(key, *columns, min_words)):
                     ids.append(key)
                     starts.append(found.astype(np.int32))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.list_(pa.int32()))], ["doc_id", "starts"])
