@@ -6,7 +6,6 @@ import base64
 import os
 import re
 import string
-from functools import lru_cache
 
 import numpy as np
 
@@ -75,12 +74,6 @@ class WordTokenizer:
             return np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4")
 
 
-@lru_cache(maxsize=1)
-def kept_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this process; a worker's later tasks find the words that earlier ones met."""
-    return WordTokenizer(definition)
-
-
 def byte_tokenizer(ranks: bytes):
     """Lossless byte-level tokenizer from the content of a rank file: one base64 token and id a line."""
     import tiktoken
