@@ -9,6 +9,7 @@ import pytest
 
 from fleetlens.operators.models import maf_gap_fill
 from fleetlens.operators.traffic import DAY_MS, exact_medians, peak_vehicles_on_road
+from fleetlens.plans import jobs
 from fleetlens.sources.readings import read_samples
 
 from .conftest import data_root
@@ -60,3 +61,9 @@ def test_an_own_reading_does_not_change_its_estimate(spark):
 
     assert first(1.0) == pytest.approx(first(1e9), rel=1e-9) == pytest.approx(first(None), rel=1e-9)
     assert maf_gap_fill(samples(spark, rows[:1], columns)).first().estimated_maf_g_sec == 0
+
+
+@pytest.mark.parametrize("job", [jobs.top_speeding_vehicle, jobs.approx_top_speeding_vehicles, jobs.speeding_hotspots])
+def test_speed_thresholds_reach_the_scan(spark, job):
+    plan = job(spark, f"{data_root()}/sf0.01")._jdf.queryExecution().toString()
+    assert "GreaterThan(speed_kmh,80.0)" in plan
