@@ -18,6 +18,7 @@ from fleetlens.operators import (
     graph,
     models,
     positions,
+    powertrains,
     quality,
     rankings,
     sensors,
@@ -308,6 +309,21 @@ def maf_gap_fill(spark, data_dir):
     return models.maf_gap_fill(readings(spark, data_dir))
 
 
+def powertrain_comparison(spark, data_dir):
+    """Fuel and energy per 100 km of combustion, hybrid and electric vehicles."""
+    return powertrains.powertrain_comparison(readings(spark, data_dir))
+
+
+def battery_charging_stops(spark, data_dir):
+    """Where and how much vehicles charged between two trips."""
+    return powertrains.battery_charging_stops(readings(spark, data_dir))
+
+
+def fuel_trim_shifts(spark, data_dir):
+    """The day on which each vehicle's long-term fuel trim changed level."""
+    return powertrains.fuel_trim_shifts(readings(spark, data_dir))
+
+
 def approx_distinct_counts(spark, data_dir):
     """HyperLogLog++ estimates of distinct vehicles, trip numbers and vehicle-trip pairs."""
     return approx.approx_distinct_counts(readings(spark, data_dir))
