@@ -97,6 +97,17 @@ def parse_whole(cell: Column) -> Column:
     return F.when(cell.rlike(WHOLE_PATTERN), plain).when(cell.rlike(NUMBER_PATTERN), whole)
 
 
+def is_whole(cell: Column) -> Column:
+    """Whether a text is a number without a fraction, also one too large for a bigint."""
+    fraction = F.regexp_extract(cell, _NUMBER_PARTS, 3)
+    exponent_text = F.regexp_extract(cell, _NUMBER_PARTS, 4)
+    exponent = F.when(exponent_text == "", F.lit(0.0)).otherwise(exponent_text.try_cast("double"))
+    digits = F.concat(F.regexp_extract(cell, _NUMBER_PARTS, 2), fraction)
+    last_zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
+    whole = (last_zeros == F.length(digits)) | (F.length(fraction) - exponent <= last_zeros)
+    return cell.rlike(NUMBER_PATTERN) & whole
+
+
 def typed_cell(name: str, cell: Column) -> Column:
     kind = COLUMN_TYPES[name]
     if kind == "string":
@@ -155,7 +166,7 @@ def cell_failures(lines: DataFrame) -> DataFrame:
 
     One row per failing cell: file, line, canonical column name and the raw text.
     Empty cells, missing trailing cells and the literal ``NaN`` are missing values,
-    not failures.
+    not failures; nor are whole numbers beyond a bigint, although they become NULL.
     """
     cells = split_cells(data_lines(with_header_status(lines).filter(F.col("header_ok"))))
     checks = []
@@ -164,6 +175,8 @@ def cell_failures(lines: DataFrame) -> DataFrame:
             continue
         raw = F.col(f"_cells.c{i}")
         failed = raw.isNotNull() & (raw != "NaN") & typed_cell(name, raw).isNull()
+        if name in ID_COLUMNS:
+            failed &= ~is_whole(raw)
         checks.append(F.when(failed, F.struct(F.lit(name).alias("column_name"), raw.alias("text"))))
     exploded = cells.select(
         "file_name", "line_no", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("f")
