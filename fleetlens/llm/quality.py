@@ -150,17 +150,17 @@ def _quadrants(slope: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float
     return out, float(gain[row, column])
 
 
-def document_features(docs: DataFrame) -> DataFrame:
-    """The rows' columns but the text, with `features` of the whole text."""
+def document_features(docs: DataFrame, name: str = "features") -> DataFrame:
+    """The rows' columns but the text, with the features of the whole text in a new column of this name."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_features(text.as_py()) for text in batch["text"]]
-            columns = [batch[name] for name in rest]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.float64()))], [*rest, "features"])
+            columns = [batch[column] for column in rest]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.float64()))], [*rest, name])
 
-    rest = [name for name in docs.columns if name != "text"]
-    schema = docs.select(rest).schema.add("features", ArrayType(DoubleType()))
+    rest = [column for column in docs.columns if column != "text"]
+    schema = docs.select(rest).schema.add(name, ArrayType(DoubleType()))
     return docs.select(*rest, "text").mapInArrow(measure, schema)
 
 
@@ -171,10 +171,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: str = "true", label
     about `labelled_docs` labelled documents, chosen by a hash of doc_id among those for which the SQL
     condition `learn` holds.  Only the text is scored; an empty or missing one has features of 0.  Without
     labels of both kinds every score is the share of label 1, or 0.5.  Every row is kept, repeated ones too.
+    Columns named score or predicted are replaced; all others stay, whatever their names.
     """
-    measured = stored(document_features(docs), "features")
+    # Longer than every other column's name, so none has it.
+    own = "features".ljust(max(map(len, docs.columns)) + 1, "_")
+    measured = stored(document_features(docs, own), "features")
     known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
-    lesson = measured.where(learn).select("doc_id", "features").join(known, "doc_id")
+    lesson = measured.where(learn).select("doc_id", F.col(own).alias("features")).join(known, "doc_id")
     share = labelled_docs / max(1, lesson.count())
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share
     rows = lesson.where(drawn).orderBy("doc_id", "label").select("features", "label").toPandas()
@@ -185,5 +188,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: str = "true", label
     def score(features: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array(features.tolist(), dtype=float).reshape(-1, len(FEATURES))))
 
-    scored = measured.withColumn("score", score("features")).drop("features")
+    scored = measured.withColumn("score", score(own)).drop(own)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
