@@ -9,7 +9,7 @@ from fleetlens.plans import ingest as batch
 from fleetlens.plans.compaction import compact, current_paths
 from fleetlens.plans.files import write_json
 from fleetlens.schema import EXPORT_HEADER_LINE
-from fleetlens.streaming import ingest, state
+from fleetlens.streaming import ingest, read_ahead, state
 
 
 def line(veh, trip, ts, speed, energy="0.1", day="2.5"):
@@ -206,3 +206,22 @@ def test_compaction_keeps_every_row(spark, folders):
     assert len(rows()) == 168 and len(current_paths(spark, table)) == 2
     assert compact(spark, table) == 1
     assert len(rows()) == 168 and len(current_paths(spark, table)) == 1
+
+
+def test_a_backlog_is_read_ahead(spark, folders, monkeypatch):
+    landing, changes = f"{folders}/landing", f"{folders}/changes"
+    write_files(landing, [(f"f {i}.csv", [EXPORT_HEADER_LINE, line(i % 3, 10, 100 * i, 90)] * (i != 4)) for i in range(9)], 1_000_000)
+    parsed = []
+    for module in (ingest, read_ahead):
+        monkeypatch.setattr(module, "read_exports", lambda s, paths, read=module.read_exports: parsed.append(len(paths)) or read(s, paths))
+    logs = []
+    for name, ahead in (("table", True), ("plain", False)):
+        run(ingest.start_ingest(spark, landing, f"{folders}/{name}", f"{folders}/{name}-ckpt", available_now=True, read_ahead=ahead))
+        log = ingest.ingest_log(spark, f"{folders}/{name}", landing).drop("seconds").collect()
+        logs.append((sorted(map(tuple, log)), sorted(map(repr, batch.read_processed(spark, f"{folders}/{name}").collect()))))
+        if ahead:
+            assert max(parsed) == 8 and sum(parsed) == 8
+    assert logs[0] == logs[1] and len(logs[0][0]) == 9 and len(logs[0][1]) == 8
+    run(state.start_speeding_alerts(spark, landing, changes, f"{folders}/ckpt", available_now=True))
+    alerts = state.read_speeding_alerts(spark, changes).select("file_name", "timestamp_ms").collect()
+    assert sorted(map(tuple, alerts)) == [(f"f {i}.csv", 100 * i) for i in range(9) if i != 4]
