@@ -225,3 +225,17 @@ def test_a_backlog_is_read_ahead(spark, folders, monkeypatch):
     run(state.start_speeding_alerts(spark, landing, changes, f"{folders}/ckpt", available_now=True))
     alerts = state.read_speeding_alerts(spark, changes).select("file_name", "timestamp_ms").collect()
     assert sorted(map(tuple, alerts)) == [(f"f {i}.csv", 100 * i) for i in range(9) if i != 4]
+
+
+def test_many_waiting_files_are_parsed_in_one_job(spark, folders, monkeypatch):
+    landing, parsed = f"{folders}/landing", []
+    write_files(landing, [(f"f {i}.csv", [EXPORT_HEADER_LINE, *[line(1, 10, i, 90)] * (i % 4)]) for i in range(120)], 1_000_000)
+    read = read_ahead.read_exports
+    monkeypatch.setattr(read_ahead, "read_exports", lambda s, paths: parsed.append(len(paths)) or read(s, paths))
+    files = read_ahead.landed_files(spark.read.format("binaryFile").load(landing))
+    files.sort(key=lambda file: file.modified)
+    ahead = read_ahead.ReadAhead(f"{folders}/ahead", lambda rows: rows.drop("file_name"))
+    found = [ahead.take(spark, [file])[0] for file in files]
+    assert parsed == [120]
+    assert [result.clean_rows for result in found] == [i % 4 for i in range(120)]
+    assert [result.folder is None for result in found] == [i % 4 == 0 for i in range(120)]
