@@ -239,3 +239,13 @@ def test_many_waiting_files_are_parsed_in_one_job(spark, folders, monkeypatch):
     assert parsed == [120]
     assert [result.clean_rows for result in found] == [i % 4 for i in range(120)]
     assert [result.folder is None for result in found] == [i % 4 == 0 for i in range(120)]
+
+
+def test_files_without_rows_leave_running_totals_alone(spark, folders, monkeypatch):
+    landing, parsed = f"{folders}/landing", []
+    write_files(landing, [*FILES, ("f6.csv", [EXPORT_HEADER_LINE]), ("f7.csv", [])], 1_000_000)
+    monkeypatch.setattr(state, "clean_landed_rows", lambda files, read=state.clean_landed_rows: parsed.append(1) or read(files))
+    run(state.start_speeding_alerts(spark, landing, f"{folders}/alerts", f"{folders}/ckpt", available_now=True))
+    assert sorted(r.timestamp_ms for r in state.read_speeding_alerts(spark, f"{folders}/alerts").collect()) == [100, 100]
+    assert len(os.listdir(f"{folders}/alerts/changes")) == 7
+    assert len(parsed) <= 1  # the last file with lines waits alone at most
