@@ -133,13 +133,13 @@ def learn_suffix_tree(vocabulary: DataFrame, texts: int, least_share: float = 1e
     every = full.select(F.explode(kept).alias("gram"), "times").select("gram.*", "times").groupBy("length", "code").agg(F.sum("times").alias("times"))
     every = stored(every, "grams")
     total = every.where("length = 0").agg(F.sum("times")).first()[0] or 0
-    rows = every.where(F.col("times") >= max(1.0, least_share * total)).toPandas()
+    frequent = every.where(F.col("times") >= max(1.0, least_share * total))
     levels = []
-    for length in range(DEPTH + 1):
-        own = rows[rows["length"] == length]
-        codes = own["code"].to_numpy(np.int64).view(np.uint64)
+    for length in range(DEPTH + 1):  # as columns and one length at a time: rows as objects would fill the driver
+        own = frequent.where(F.col("length") == length).select("code", "times").toArrow()
+        codes = own["code"].to_numpy().view(np.uint64)
         order = np.argsort(codes)
-        levels.append((codes[order], own["times"].to_numpy(float)[order]))
+        levels.append((codes[order], own["times"].to_numpy().astype(float)[order]))
     return SuffixTree(levels)
 
 
