@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import stored
+
 #: Letters that a character may stand for.
 LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -123,40 +125,49 @@ class ToxicityModel:
         return score
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents (doc_id, text) and their labels (doc_id, label) of 0 and 1.
 
-    About `docs_per_label` whole documents of each label are used, chosen by a hash of doc_id; so few ids
-    are broadcast, and no text is shuffled.  A trace is kept if it is in several toxic documents and at
+    All whole documents with a label are used.  A trace is kept if it is in several toxic documents and at
     least four times as frequent in them as in others.
     """
     texts = docs.where("text is not null").select("doc_id", "text")
     known = texts.select("doc_id").join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id").distinct()
     sizes = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, docs_per_label / sizes.get(1, 1)).otherwise(docs_per_label / sizes.get(0, 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
+    lesson = texts.join(known, "doc_id").select("label", "text")
+
+    def words_of(tokens: Iterable[str]) -> Iterator[tuple[str, str]]:
+        named = ((token, _EDGE.sub("", token).lower()) for token in tokens)
+        return ((token, word) for token, word in named if word.isalpha())
+
+    def summed(tokens: tuple[Counter[str], Counter[str]], toxic_docs: Counter[str]) -> pa.RecordBatch:
+        found: dict[str, list[int]] = {trace: [0, 0, docs] for trace, docs in toxic_docs.items()}
+        for label, own in enumerate(tokens):
+            for token, word in words_of(own):
+                for trace in (*traces(word), *(TRIPLE + triple for triple in letter_triples(word)), TRIPLE):
+                    found.setdefault(trace, [0, 0, 0])[label] += own[token]
+        columns = [*zip(*found.values(), strict=True)] or [[], [], []]
+        arrays = [pa.array([*found], pa.string()), *(pa.array(c, pa.int64()) for c in columns)]
+        return pa.RecordBatch.from_arrays(arrays, ["trace", "clean", "toxic", "toxic_docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list[int]] = {}
+        # Tokens are counted first, so that each distinct one is taken apart once.
+        tokens: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+        toxic_docs: Counter[str] = Counter()
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = Counter(_EDGE.sub("", token).lower() for token in text.split())
-                seen = Counter()
-                for word, times in words.items():
-                    if word and word.isalpha():
-                        for trace in (*traces(word), *(TRIPLE + triple for triple in letter_triples(word)), TRIPLE):
-                            seen[trace] += times
-                for trace, times in seen.items():
-                    counts = found.setdefault(trace, [0, 0, 0])
-                    counts[label] += times
-                    counts[2] += label
-        columns = [*zip(*found.values(), strict=True)] or [[], [], []]
-        arrays = [pa.array([*found], pa.string()), *(pa.array(c, pa.int64()) for c in columns)]
-        yield pa.RecordBatch.from_arrays(arrays, ["trace", "clean", "toxic", "toxic_docs"])
-
-    counted = sample.mapInArrow(count, "trace string, clean long, toxic long, toxic_docs long")
-    sums = counted.groupBy("trace").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "toxic_docs")])
+                own = text.split()
+                tokens[label].update(own)
+                if label:
+                    toxic_docs.update({trace for _, word in words_of(set(own)) for trace in traces(word)})
+            if len(tokens[0]) + len(tokens[1]) > 200_000:
+                yield summed(tokens, toxic_docs)
+                for counts in (*tokens, toxic_docs):
+                    counts.clear()
+        yield summed(tokens, toxic_docs)
+
+    counted = lesson.mapInArrow(count, "trace string, clean long, toxic long, toxic_docs long")
+    sums = stored(counted.groupBy("trace").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "toxic_docs")]), "traces")
     marks = {row.trace[1:]: row for row in sums.where(F.col("trace").startswith(TRIPLE)).collect()}
     total = marks.pop("", None)
     clean, toxic = (total.clean + 1.0, total.toxic + 1.0) if total else (1.0, 1.0)

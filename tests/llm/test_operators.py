@@ -257,3 +257,12 @@ def test_words_hash_alike_without_case_and_punctuation(monkeypatch):
         for word, found in zip(plain, words.hashed_words(text).tolist(), strict=True):
             assert known.setdefault(word, found) == found
     assert len(set(known.values())) == len(known)
+
+
+def test_toxic_words_are_learned_from_every_labelled_document(spark):
+    # The insult is made up for the test; four of 20,000 toxic documents have it.
+    rows = [(i, "bad" + " grobnik" * (i % 5_000 == 0), 1) for i in range(20_000)]
+    rows += [(20_000 + i, prose(i, 200), 0) for i in range(100)]
+    taught = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.learn_toxicity(taught.drop("label"), taught.drop("text"))
+    assert toxicity.score_toxicity(documents(spark, ["grobnik"]), model).first().score > model.scorer()("other")
