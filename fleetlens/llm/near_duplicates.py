@@ -21,8 +21,8 @@ BUCKETS = 1 << 20
 BANDS, ROWS = 8, 3
 #: Groups of a band are also divided by so many further samples, which gives more documents to compare with.
 DEEPER = (2, 5)
-#: Members of a group are sorted by their samples, and each looks so far ahead and back for the most alike one.
-NEIGHBOURS = 32
+#: About so many members of a group are compared with as many others of it at a time.
+BLOCK = 512
 
 
 def shingles(text: str, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -150,14 +150,6 @@ def _unequal(left: Column, right: Column) -> Column:
     return F.bit_count(differ.bitwiseAND(F.lit(FOURTHS)))
 
 
-def _unequal_values(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The same for arrays of 64-bit values."""
-    differ = (left ^ right).view(np.uint64)
-    differ |= differ >> np.uint64(1)
-    differ |= differ >> np.uint64(2)
-    return np.bitwise_count(differ & np.uint64(FOURTHS))
-
-
 def _band_keys(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
     """(doc_id, key, low, high) for each group a document belongs to, at each depth of each band.
 
@@ -223,51 +215,77 @@ def _most_unequal(threshold: float) -> int:
     return int(free * chance + 4.5 * (free * chance * (1 - chance)) ** 0.5)
 
 
-def _neighbours(members: DataFrame, most_unequal: int) -> DataFrame:
-    """(doc_id, centre): each member of a group with the most alike ones near it that no link connects to it.
+def _unlinked(members: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(key, own, other, first, doc_id, component): members to compare, as blocks of a group.
 
-    A group is sorted by its members' samples, beginning with another one in each group, so that the more
-    alike two members are, the closer they come in some of their groups.  A member is paired with the most
-    alike of the next ones and of the previous ones.  The sort divides large groups among tasks; members at
-    the edge of a task look to one side only, but stand elsewhere in their other groups.
+    `members` has the key, doc_id and component of each member of a group.  Those outside of the group's largest
+    component are dealt into blocks, and so are all members.  Each block of the former, marked `first`, comes
+    together with each block of the latter, so every pair that no link connects meets, but the members
+    of the largest component are not compared with each other.
     """
-    bits = F.pmod("key", F.lit(16)).cast("int") * 4
-    samples = F.when(F.pmod(F.shiftright("key", 4), F.lit(2)) == 0, F.col("low")).otherwise(F.col("high"))
-    turned = members.select("*", bits.alias("bits"), samples.alias("samples")).withColumn(
-        "samples", F.expr("shiftleft(samples, bits) | shiftrightunsigned(samples, 64 - bits)")
-    )
-    order = ["key", "samples", "doc_id"]
-    columns = ["key", "component", "doc_id", "low", "high"]
-
-    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((len(columns), 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate([held, [batch[name].to_numpy() for name in columns]], axis=1)
-            held = rows[:, -NEIGHBOURS:]
-            key, component, ids, low, high = rows
-            least = np.full((2, len(ids)), most_unequal + 1)
-            found = np.zeros((2, len(ids)), np.int64)
-            for step in range(1, min(NEIGHBOURS + 1, len(ids))):
-                earlier, later = slice(None, -step), slice(step, None)
-                unequal = _unequal_values(low[earlier], low[later]) + _unequal_values(high[earlier], high[later])
-                open_pair = (key[earlier] == key[later]) & (component[earlier] != component[later])
-                for side, own, other in ((0, earlier, later), (1, later, earlier)):
-                    better = open_pair & (unequal < least[side, own])
-                    least[side, own][better] = unequal[better]
-                    found[side, own][better] = ids[other][better]
-            side, at = np.nonzero(least <= most_unequal)
-            ends = ids[at], found[side, at]
-            yield pa.RecordBatch.from_pydict({"doc_id": np.maximum(*ends), "centre": np.minimum(*ends)})
-
-    placed = turned.repartitionByRange(*order).sortWithinPartitions(*order).select(columns)
-    return placed.mapInArrow(closest, "doc_id long, centre long").distinct()
-
-
-def _unlinked(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose ends no link connects."""
-    own, other = components.toDF("doc_id", "own"), components.toDF("centre", "other")
-    placed = pairs.join(own, "doc_id", "left").join(other, "centre", "left")
-    return placed.where(F.coalesce("own", "doc_id") != F.coalesce("other", "centre")).select("doc_id", "centre")
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "component"))
+    groups = parts.groupBy("key").agg(F.sum("n").alias("size"), largest.alias("largest")).where("largest.n < size")
+    blocks = {"own": F.ceil((F.col("size") - F.col("largest.n")) / block), "other": F.ceil(F.col("size") / block)}
+    placed = members.join(groups, "key")
+
+    def dealt(rows: DataFrame, side: str) -> DataFrame:
+        places = {name: F.explode(F.sequence(F.lit(1).cast("long"), count)) for name, count in blocks.items()}
+        places[side] = F.pmod(F.xxhash64("doc_id"), blocks[side]) + 1
+        columns = [place.alias(name) for name, place in places.items()]
+        return rows.select("key", *columns, F.lit(side == "own").alias("first"), "doc_id", "component")
+
+    return dealt(placed.where("component <> largest.component"), "own").union(dealt(placed, "other"))
+
+
+def _similarities(left: list[tuple], right: list[tuple], weights: ShingleWeights) -> np.ndarray:
+    """Weighted Jaccard similarity, but for rounding, of each document's shingles on the left with each on the right."""
+
+    def occurrences(docs: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, counts = (np.concatenate([doc[k] for doc in docs]) for k in (0, 1))
+        rows = np.repeat(np.arange(len(docs)), [int(doc[1].sum()) for doc in docs])
+        # The second occurrence of a shingle is shared only with a second one.
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        every = np.repeat(hashes, counts)
+        return rows, mixed(every + number.astype(np.uint64) * MIX), weights(every, np.ones(len(every), np.float32))
+
+    (own_rows, own, factors), (other_rows, other, _) = occurrences(left), occurrences(right)
+    common, shared = np.intersect1d(own, other), np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), 4096):
+        some = common[at : at + 4096]
+        tables = []
+        for rows, found, values, size in ((own_rows, own, factors, len(left)), (other_rows, other, 1, len(right))):
+            to = np.minimum(np.searchsorted(some, found), len(some) - 1)
+            known = some[to] == found
+            table = np.zeros((size, len(some)), np.float32)
+            table[rows[known], to[known]] = values if np.isscalar(values) else values[known]
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    totals = [np.array([weights(*doc).sum() for doc in docs], np.float32) for docs in (left, right)]
+    return shared / (totals[0][:, None] + totals[1] - shared)
+
+
+def _links_between(rows: list[tuple], weights: ShingleWeights, threshold: float) -> Iterator[tuple[int, int]]:
+    """Links that join components of (first, doc_id, component, shingles) rows: those of a block with all others."""
+    left, right = ([row for row in rows if row[0] == first] for first in (True, False))
+    if not left or not right:
+        return
+    similar = _similarities([row[3] for row in left], [row[3] for row in right], weights)
+    apart = np.array([row[2] for row in left])[:, None] != np.array([row[2] for row in right])
+    at, to = np.nonzero((similar >= threshold - 1e-3) & apart)
+    joined: dict[int, int] = {}
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    for k in np.argsort(-similar[at, to], kind="stable"):
+        own, other = left[at[k]], right[to[k]]
+        a, b = root(own[2]), root(other[2])
+        if a != b and weighted_jaccard(own[3], other[3], weights) >= threshold:
+            joined[a] = b
+            yield own[1], other[1]
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, damping: float = 0.25) -> DataFrame:
@@ -280,11 +298,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, damping: flo
     repeated joins all its texts in one class, in one row.  Other columns are ignored.
 
     Equal texts are compared once, through the smallest doc_id among them.  Documents with equal samples form
-    groups.  Each document is first compared with the most alike of its groups' central members, then with
-    the other central members and with its nearest neighbours in each group, as far as no link connects them
-    yet.  So the comparisons grow with the documents, not with the square of a group.  The search is by chance:
-    a pair at the threshold has no common group in one of 300 cases, and may go unseen where hundreds of
-    documents are almost as alike as the pair is.
+    groups.  Each document is first compared with the most alike of its groups' central members, which links
+    most of a family of copies.  Then all members of a group that no link connects yet are compared with each other,
+    block by block, however large the group is.  Only the groups are by chance: a pair at the threshold has no
+    common one in one of 300 cases.
     """
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     has_word = F.col("text").rlike(r"\S")
@@ -318,15 +335,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, damping: flo
         found = compared.select("doc_id", "text", "centre", "centre_text").mapInPandas(verify, "doc_id long, centre long")
         return stored(found.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), "similar")
 
-    most_unequal = _most_unequal(threshold)
-    central = stored(_central_pairs(shared, sketches, most_unequal), "central-pairs")
-    best = central.groupBy("doc_id").agg(F.min(F.struct("unequal", "centre")).getField("centre").alias("centre"))
-    links = similar(best)
-    components = stored(connected_components(links), "components")
-    others = central.select("doc_id", "centre").join(best, ["doc_id", "centre"], "left_anti")
-    placed = shared.where("low is not null").join(components.toDF("doc_id", "component"), "doc_id", "left")
-    near = _neighbours(placed.withColumn("component", F.coalesce("component", "doc_id")), most_unequal)
-    links = links.union(similar(_unlinked(others, components).union(near).distinct()))
+    central = _central_pairs(shared, sketches, _most_unequal(threshold))
+    links = similar(central.groupBy("doc_id").agg(F.min(F.struct("unequal", "centre")).getField("centre").alias("centre")))
+    components = stored(connected_components(links), "components").toDF("doc_id", "component")
+    # Divided groups lie within undivided ones.
+    grouped = shared.where("low is not null").select("key", "doc_id").join(components, "doc_id", "left")
+    unlinked = stored(_unlinked(grouped.withColumn("component", F.coalesce("component", "doc_id"))), "unlinked")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, place = [], None
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                if (row.key, row.own, row.other) != place:
+                    found += _links_between(rows, weights, threshold)
+                    rows, place = [], (row.key, row.own, row.other)
+                rows.append((row.first, row.doc_id, row.component, shingles(row.text)))
+            yield pd.DataFrame(found, columns=["a", "b"])
+        yield pd.DataFrame([*_links_between(rows, weights, threshold)], columns=["a", "b"])
+
+    place = ["key", "own", "other"]
+    blocks = unlinked.join(named.where(has_word), "doc_id").repartition(*place).sortWithinPartitions(*place)
+    links = links.union(stored(blocks.mapInPandas(compare, "a long, b long"), "links"))
     same = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.union(same))
     return (

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from fleetlens.llm import near_duplicates
 
 from .test_operators import documents, prose
@@ -46,3 +48,19 @@ def test_classes_equal_those_of_all_pairs(spark):
     # No class joins documents that no chain of similar pairs links.
     whole = linked(len(texts), pairs)
     assert all(whole[doc] == whole[first] for doc, first in found.items())
+
+
+def test_a_pair_is_found_among_hundreds_that_are_almost_as_alike(spark):
+    # Made-up letters of one form: two are as alike as no others, some way below the threshold for the rest.
+    form = prose(1, 400)
+    texts = [reworded(form, 0.022, 1000 + letter) for letter in range(400)]
+    texts += [reworded(text, 0.016, 5000 + letter) for letter, text in enumerate(texts[:100])]
+    docs = documents(spark, texts)
+    weights = near_duplicates.shingle_weights(docs)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    shingles = [near_duplicates.shingles(text) for text in texts]
+    every = near_duplicates._similarities(shingles, shingles, weights)
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if every[a, b] >= 0.8]
+    assert len(pairs) > 50
+    assert sum(found[a] != found[b] for a, b in pairs) <= 0.01 * len(pairs)
+    assert every[3, 7] == pytest.approx(near_duplicates.weighted_jaccard(shingles[3], shingles[7], weights), abs=1e-4)
