@@ -249,3 +249,12 @@ def test_files_without_rows_leave_running_totals_alone(spark, folders, monkeypat
     assert sorted(r.timestamp_ms for r in state.read_speeding_alerts(spark, f"{folders}/alerts").collect()) == [100, 100]
     assert len(os.listdir(f"{folders}/alerts/changes")) == 7
     assert len(parsed) <= 1  # the last file with lines waits alone at most
+
+
+def test_local_checkpoint_settings_end_with_the_start(spark, folders):
+    landing, ckpt = f"{folders}/landing", f"{folders}/ckpt"
+    write_files(landing, FILES[:2], 1_000_000)
+    run(ingest.start_ingest(spark, landing, f"{folders}/table", ckpt, available_now=True))
+    # Files with checksums would each have started a process.
+    assert len(os.listdir(f"{ckpt}/sources/0")) == len(os.listdir(f"{ckpt}/commits")) == 2
+    assert {spark.conf.get(name, None) for name in ingest.LOCAL_CHECKPOINT} == {None}
