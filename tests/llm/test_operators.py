@@ -218,12 +218,25 @@ def test_likelihood_counts_and_distribution(spark):
         base = sum(math.log10((taught[w] + 1) / (total + distinct + 1)) for w in words)
         assert (row.n_tokens, row.n_known) == (len(words), sum(taught[w] > 0 for w in words))
         assert row.train_tokens == total and row.base_score == pytest.approx(base) and row.score < 0
-    vocabulary = spark.createDataFrame([(bytearray(b"abba"), 5), (bytearray(b"ab"), 9)], "word binary, times long")
-    tree = language_model.learn_suffix_tree(vocabulary, 3)
+    tree = language_model.learn_suffix_tree(spark.createDataFrame([("abba",)] * 5 + [("ab",)] * 9, "text string"))
     following = np.array([int.from_bytes(b" ab" + bytes([byte])) for byte in range(256)], np.uint64)
     assert tree.chances(following, np.full(256, 3)).sum() == pytest.approx(1)
 
 
+def test_likelihood_depends_on_the_order_of_words(spark):
+    taught = ["the cat sat on the mat", "the cat ran to the mat", *(prose(i, 300, 90) for i in range(9))] * 20
+    asked = ["the cat sat on the mat", "mat the on sat cat the", "東 ~", "", "abc " * 3_000, *taught[2:9]]
+    rows = [*((i, text, False) for i, text in enumerate(taught)), *((1_000 + i, text, True) for i, text in enumerate(asked))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs).where("held_out").collect()}
+    assert found[1_000] > found[1_001] + 1
+    tree = language_model.learn_suffix_tree(docs.where("not held_out"))
+    for i, text in enumerate(asked):
+        codes = language_model.grams([language_model.framed(language_model.tokens(text))])
+        chances = tree.chances(codes, np.full(len(codes), language_model.DEPTH))
+        assert found[1_000 + i] == pytest.approx(np.log10(chances).sum(), rel=1e-5)
+
+
 def test_quality_held_out(spark):
     rows = [(i, prose(i, 80) if i % 2 else prose(i, 80).upper().replace(" ", "!! ")) for i in range(200)]
     docs = spark.createDataFrame([*rows, *enumerate(ODD, 1_000)], "doc_id long, text string")
