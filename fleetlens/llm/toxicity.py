@@ -125,6 +125,10 @@ class ToxicityModel:
         return score
 
 
+#: A trace counts from so many toxic documents on.
+LEAST_DOCS = 4
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents (doc_id, text) and their labels (doc_id, label) of 0 and 1.
 
@@ -167,12 +171,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         yield summed(tokens, toxic_docs)
 
     counted = lesson.mapInArrow(count, "trace string, clean long, toxic long, toxic_docs long")
-    sums = stored(counted.groupBy("trace").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "toxic_docs")]), "traces")
+    every = counted.groupBy("trace").agg(*[F.sum(c).alias(c) for c in ("clean", "toxic", "toxic_docs")])
+    # Most traces are rare, and the model has no use for those.
+    sums = stored(every.where(F.col("trace").startswith(TRIPLE) | (F.col("toxic_docs") >= LEAST_DOCS)), "traces")
     marks = {row.trace[1:]: row for row in sums.where(F.col("trace").startswith(TRIPLE)).collect()}
     total = marks.pop("", None)
     clean, toxic = (total.clean + 1.0, total.toxic + 1.0) if total else (1.0, 1.0)
     ratio = ((F.col("toxic") + 0.1) / toxic) / ((F.col("clean") + 0.5) / clean)
-    telling = sums.where(~F.col("trace").startswith(TRIPLE) & (F.col("toxic_docs") >= 4) & (ratio > 4))
+    telling = sums.where(~F.col("trace").startswith(TRIPLE) & (ratio > 4))
     found = {row.trace: row for row in telling.withColumn("odds", F.log(ratio)).collect()}
     roots = [row for trace, row in found.items() if not any(trace[:size] in found for size in range(4, len(trace)))]
     others = [max(1.0, total - sum(row[c] for row in roots)) / total for c, total in (("toxic", toxic), ("clean", clean))]

@@ -279,3 +279,14 @@ def test_toxic_words_are_learned_from_every_labelled_document(spark):
     taught = spark.createDataFrame(rows, "doc_id long, text string, label int")
     model = toxicity.learn_toxicity(taught.drop("label"), taught.drop("text"))
     assert toxicity.score_toxicity(documents(spark, ["grobnik"]), model).first().score > model.scorer()("other")
+
+
+def test_rare_traces_are_not_stored(spark, monkeypatch):
+    # The insult is made up for the test.
+    rows = [(i, prose(i, 60) + " grobnik" * (i % 2), i % 2) for i in range(40)]
+    taught, kept = spark.createDataFrame(rows, "doc_id long, text string, label int"), []
+    monkeypatch.setattr(toxicity, "stored", lambda frame, name, store=toxicity.stored: kept.append(store(frame, name)) or kept[-1])
+    toxicity.learn_toxicity(taught.drop("label"), taught.drop("text"))
+    [traces] = kept
+    words = traces.where(~traces.trace.startswith(toxicity.TRIPLE))
+    assert words.count() > 1 and words.where("toxic_docs < 4").count() == 0
