@@ -355,7 +355,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, damping: flo
         yield pd.DataFrame([*_links_between(rows, weights, threshold)], columns=["a", "b"])
 
     place = ["key", "own", "other"]
-    blocks = unlinked.join(named.where(has_word), "doc_id").repartition(*place).sortWithinPartitions(*place)
+    # Only the texts to compare are shuffled, not all.
+    asked = stored(unlinked.select("doc_id").distinct(), "compared")
+    wanted = named.where(has_word).join(asked, "doc_id", "left_semi")
+    blocks = unlinked.join(wanted, "doc_id").repartition(*place).sortWithinPartitions(*place)
     links = links.union(stored(blocks.mapInPandas(compare, "a long, b long"), "links"))
     same = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.union(same))

@@ -64,3 +64,18 @@ def test_a_pair_is_found_among_hundreds_that_are_almost_as_alike(spark):
     assert len(pairs) > 50
     assert sum(found[a] != found[b] for a, b in pairs) <= 0.01 * len(pairs)
     assert every[3, 7] == pytest.approx(near_duplicates.weighted_jaccard(shingles[3], shingles[7], weights), abs=1e-4)
+
+
+def test_only_texts_to_compare_are_fetched(spark, monkeypatch):
+    words = [f"word{i}" for i in range(400)]
+    copies = [" ".join(words[:60] + words[100 + i : 103 + i]) for i in range(5)]
+    texts = [*copies, *(" ".join(f"other{i}x{k}" for k in range(60)) for i in range(30))]
+    docs, kept = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), {}
+
+    def store(frame, name, write=near_duplicates.stored):
+        kept[name] = write(frame, name)
+        return kept[name]
+
+    monkeypatch.setattr(near_duplicates, "stored", store)
+    near_duplicates.near_duplicate_classes(docs).collect()
+    assert {row.doc_id for row in kept["compared"].collect()} <= set(range(5))
